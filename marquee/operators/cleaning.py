@@ -29,6 +29,11 @@ from marquee.functions.text import blank_to_null
 from marquee.sources.tables import FILM_COLUMNS, MONEY_COLUMNS, RATING_COLUMNS, RATINGS_COLUMNS
 
 CLEAN_FILM_COLUMNS = FILM_COLUMNS + ["release_decade"]
+CLEAN_FILM_SCHEMA = (
+    "title string, genre string, director string, release_year int, release_date string, "
+    "production_budget double, us_box_office double, global_box_office double, opening_day_sales double, "
+    "first_week_us_sales double, imdb_rating double, rotten_tomatoes_score double, release_decade string"
+)
 REQUIRED_FILM_FIELDS = ["title", "genre"]
 
 
@@ -95,7 +100,7 @@ def add_release_decade(df: DataFrame) -> DataFrame:
     return if_present(df, "release_year", lambda d: d.withColumn("release_decade", decade_label("release_year")))
 
 
-def _typed_film_steps(df: DataFrame) -> DataFrame:
+def typed_film_steps(df: DataFrame) -> DataFrame:
     """Steps 2 to 5 of the film cleaning on rows with blanks already NULL."""
     df = require_fields(df, REQUIRED_FILM_FIELDS)
     df = type_money(df)
@@ -106,7 +111,7 @@ def _typed_film_steps(df: DataFrame) -> DataFrame:
 def clean_films(feed: DataFrame) -> DataFrame:
     """The typed, deduplicated film table of the raw zone (all six steps)."""
     rows = blanks_to_null(feed.select(*FILM_COLUMNS), FILM_COLUMNS)
-    return add_release_decade(_typed_film_steps(dedup_rows(rows))).select(*CLEAN_FILM_COLUMNS)
+    return add_release_decade(typed_film_steps(dedup_rows(rows))).select(*CLEAN_FILM_COLUMNS)
 
 
 def typed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataFrame:
@@ -117,7 +122,7 @@ def typed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataF
     """
     keep = [c for c in keep if c not in FILM_COLUMNS]
     rows = blanks_to_null(feed.select(*FILM_COLUMNS, *keep), FILM_COLUMNS)
-    return _typed_film_steps(rows).select(*FILM_COLUMNS, *keep)
+    return typed_film_steps(rows).select(*FILM_COLUMNS, *keep)
 
 
 def clean_ratings(feed: DataFrame) -> DataFrame:

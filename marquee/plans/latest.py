@@ -34,6 +34,14 @@ LATEST_COLUMNS = ["title_key", "release_year"] + [c for c in FILM_COLUMNS if c !
 ]
 
 
+LATEST_SCHEMA = (
+    "title_key string, release_year int, title string, genre string, director string, release_date string, "
+    "production_budget double, us_box_office double, global_box_office double, opening_day_sales double, "
+    "first_week_us_sales double, imdb_rating double, rotten_tomatoes_score double, "
+    "reported_at timestamp_ntz, landed_at timestamp_ntz"
+)
+
+
 def keyed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataFrame:
     """Typed film rows (no dedup) with their title key and timestamps."""
     return typed_film_rows(feed, keep).withColumn("title_key", title_key("title"))

@@ -10,11 +10,16 @@ session's shared checkpoint root and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import cleaning
 from marquee.operators.quantiles import approx_quantiles
-from marquee.plans import history, kpis, latest, quality, ratings
-from marquee.sources.tables import read_film_feed, read_rating_feed
+from marquee.plans import history, jobs, kpis, latest, quality, ratings
+from marquee.session import scratch_path
+from marquee.sources import landed_csv
+from marquee.sources.landing import land_files
+from marquee.sources.tables import read_film_feed, read_landing_files, read_rating_feed
+from marquee.streaming import feeds
 
 
 def _films(spark: SparkSession, root: str) -> DataFrame:
@@ -220,3 +225,131 @@ def title_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.feed_column_profile(read_film_feed(spark, root))
+
+
+# Landing and landed files -------------------------------------------------------
+
+
+def land_films(spark: SparkSession, root: str) -> DataFrame:
+    manifest, _ = land_files(read_landing_files(spark, root), "films", scratch_path(spark, "landing"))
+    return manifest
+
+
+def land_ratings(spark: SparkSession, root: str) -> DataFrame:
+    manifest, _ = land_files(read_landing_files(spark, root), "ratings", scratch_path(spark, "landing"))
+    return manifest
+
+
+def read_landed_films(spark: SparkSession, root: str) -> DataFrame:
+    return landed_csv.read_landed_films(read_landing_files(spark, root))
+
+
+def validate_landed_headers(spark: SparkSession, root: str) -> DataFrame:
+    return landed_csv.validate_landed_headers(read_landing_files(spark, root))
+
+
+def clean_landed_films(spark: SparkSession, root: str) -> DataFrame:
+    rows = landed_csv.read_landed_films(read_landing_files(spark, root)).drop("file_id")
+    return cleaning.clean_films(rows)
+
+
+# Jobs that write the lake ----------------------------------------------------------
+
+
+def refresh_zones(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.refresh_zones(spark, root, scratch_path(spark, "lake"))
+
+
+def _clean_lake(spark: SparkSession, root: str) -> tuple[jobs.Lake, DataFrame]:
+    lake = jobs.Lake(scratch_path(spark, "lake"))
+    jobs.clean_films_job(spark, read_film_feed(spark, root), lake)
+    return lake, spark.read.parquet(lake.raw_films)
+
+
+def roi_report(spark: SparkSession, root: str) -> DataFrame:
+    lake, films = _clean_lake(spark, root)
+    jobs.roi_report(films, lake)
+    return jobs.read_curated(spark, lake, "genre_roi")
+
+
+def season_report(spark: SparkSession, root: str) -> DataFrame:
+    lake, films = _clean_lake(spark, root)
+    jobs.season_report(films, lake)
+    return jobs.read_curated(spark, lake, "top_films")
+
+
+def opening_report(spark: SparkSession, root: str) -> DataFrame:
+    lake, films = _clean_lake(spark, root)
+    jobs.opening_report(films, lake)
+    return jobs.read_curated(spark, lake, "film_opening")
+
+
+def incremental_clean_films(spark: SparkSession, root: str, runs: int = 3) -> DataFrame:
+    """Loads the whole feed in ``runs`` landing-time slices, then reads back."""
+    feed = read_film_feed(spark, root)
+    table = scratch_path(spark, "incremental_films")
+    first, last = feed.agg(F.min("landed_at"), F.max("landed_at")).collect()[0]
+    if first is not None:
+        for i in range(1, runs + 1):
+            cut = last if i == runs else first + (last - first) * i / runs
+            jobs.incremental_clean_films(spark, feed, table, up_to=cut)
+    return jobs.read_incremental_table(spark, table)
+
+
+def upsert_film_table(spark: SparkSession, root: str, merges: int = 4) -> DataFrame:
+    """Merges the feed's files in landing order (grouped into ``merges``)."""
+    feed = read_film_feed(spark, root)
+    table = scratch_path(spark, "current_films")
+    files = feed.select("source_file").distinct().count()
+    jobs.upsert_film_files(spark, feed, table, files_per_merge=max(1, -(-files // merges)))
+    return jobs.read_upsert_table(spark, table)
+
+
+# Streaming jobs, run over everything landed so far ---------------------------------
+
+
+def _feed_stream(spark: SparkSession, root: str):
+    return feeds.file_stream(spark, root, feeds.FILM_FEED_SCHEMA, name_glob="film_feed.parquet")
+
+
+def stream_clean_films(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "stream_clean_films")
+    feeds.run_available(feeds.clean_films_stream(_feed_stream(spark, root), f"{work}/table", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/table").select(*cleaning.CLEAN_FILM_COLUMNS)
+
+
+def stream_genre_totals(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "stream_genre_totals")
+    feeds.run_available(feeds.genre_totals_stream(_feed_stream(spark, root), f"{work}/result", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/result")
+
+
+def stream_opening_classes(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "stream_opening_classes")
+    feeds.run_available(feeds.opening_classes_stream(_feed_stream(spark, root), f"{work}/result", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/result")
+
+
+def stream_film_upsert(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "stream_film_upsert")
+    feeds.run_available(feeds.film_upsert_stream(_feed_stream(spark, root), f"{work}/table", f"{work}/checkpoint"))
+    return feeds.read_upserted(spark, f"{work}/table")
+
+
+def landing_windows(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "landing_windows")
+    feeds.run_available(feeds.landing_windows_stream(_feed_stream(spark, root), f"{work}/partials", f"{work}/checkpoint"))
+    return feeds.read_landing_windows(spark, f"{work}/partials")
+
+
+def watermarked_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "daily_revenue")
+    feeds.run_available(feeds.daily_revenue_stream(_feed_stream(spark, root), f"{work}/table", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/table")
+
+
+def stream_land_files(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "stream_land_files")
+    files = feeds.file_stream(spark, root, feeds.LANDING_FILES_SCHEMA, name_glob="landing_files.parquet")
+    feeds.run_available(feeds.land_files_stream(files, f"{work}/landing", f"{work}/checkpoint"))
+    return feeds.read_stream_manifests(spark, f"{work}/landing")
