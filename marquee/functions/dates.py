@@ -12,22 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?$"
+# The date part of a release date: yyyy, yyyy-m[m] or yyyy-m[m]-d[d], then
+# optionally a space or 'T' and anything.
+DATE_PART_PATTERN = r"^([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[ T].*)?$"
 
 
 def release_date_parts(c: Column | str) -> Column:
-    """The release date as a DATE, or NULL when the text names no day."""
+    """The release date as a DATE, or NULL when the text names no day.
+
+    One regular expression takes the date part; a missing day or month is
+    filled with 1 and the result parsed strictly, so impossible days such
+    as 2021-02-30 give NULL.
+    """
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-    year = F.regexp_extract(t, DATE_PATTERN, 1)
-    month = F.regexp_extract(t, DATE_PATTERN, 3)
-    day = F.regexp_extract(t, DATE_PATTERN, 5)
-    iso = F.concat_ws(
-        "-",
-        year,
-        F.lpad(F.when(month == "", F.lit("1")).otherwise(month), 2, "0"),
-        F.lpad(F.when(day == "", F.lit("1")).otherwise(day), 2, "0"),
-    )
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    part = F.regexp_extract(t, DATE_PART_PATTERN, 1)
+    full = F.regexp_replace(F.regexp_replace(part, r"^([0-9]{4})$", "$1-1"), r"^([0-9]{4}-[0-9]{1,2})$", "$1-1")
+    return F.try_to_date(full, "yyyy-M-d")
 
 
 def release_month(c: Column | str) -> Column:

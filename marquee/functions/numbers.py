@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 # Optionally signed decimal with optional fraction and exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-INT_MIN = -2147483648
-INT_MAX = 2147483647
+
+def _sql(c: Column | str) -> str:
+    return f"`{c}`" if isinstance(c, str) else None
+
+
+def _number_sql(ref: str) -> str:
+    return (
+        f"CASE WHEN trim({ref}) RLIKE r'{DECIMAL_PATTERN}' OR lower(trim({ref})) = 'nan' "
+        f"THEN try_cast(trim({ref}) AS DOUBLE) END"
+    )
 
 
 def _col(c: Column | str) -> Column:
@@ -30,18 +38,22 @@ def is_number_text(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text to double: numbers parse, ``NaN`` is NaN, everything else NULL."""
-    t = F.trim(_col(c))
-    return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-        .when(F.lower(t) == F.lit("nan"), F.lit(float("nan")))
-    )
+    """Text to double: numbers parse, ``NaN`` is NaN, everything else NULL.
+
+    For a column name the expression is one SQL expression (one round trip
+    to build); for a Column it is composed from functions.
+    """
+    if isinstance(c, str):
+        return F.expr(_number_sql(_sql(c)))
+    t = F.trim(c)
+    return F.when(t.rlike(DECIMAL_PATTERN) | (F.lower(t) == F.lit("nan")), t.try_cast("double"))
 
 
 def money_amount(c: Column | str) -> Column:
     """Money text to double; non-numbers, NULL and NaN become 0.0."""
-    v = parse_number(c)
-    return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
+    if isinstance(c, str):
+        return F.expr(f"coalesce(nanvl({_number_sql(_sql(c))}, CAST(NULL AS DOUBLE)), 0.0D)")
+    return F.coalesce(F.nanvl(parse_number(c), F.lit(None).cast("double")), F.lit(0.0))
 
 
 def rating_value(c: Column | str) -> Column:
@@ -52,8 +64,9 @@ def rating_value(c: Column | str) -> Column:
 def year_value(c: Column | str) -> Column:
     """Year text to int, truncating toward zero (``2015.7`` gives 2015).
 
-    NULL when the text is not a number, is NaN or falls outside int range.
+    NULL when the text is not a number, is NaN or falls outside int range
+    (``try_cast`` from double to int returns NULL for those).
     """
-    v = parse_number(c)
-    in_range = (~F.isnan(v)) & (v > F.lit(INT_MIN - 1.0)) & (v < F.lit(INT_MAX + 1.0))
-    return F.when(in_range, v.try_cast("int"))
+    if isinstance(c, str):
+        return F.expr(f"try_cast({_number_sql(_sql(c))} AS INT)")
+    return parse_number(c).try_cast("int")

@@ -23,7 +23,9 @@ def _col(c: Column | str) -> Column:
 
 def blank_to_null(c: Column | str) -> Column:
     """Empty strings become NULL; everything else, spaces included, stays."""
-    return F.nullif(_col(c), F.lit(""))
+    if isinstance(c, str):
+        return F.expr(f"nullif(`{c}`, '')")
+    return F.nullif(c, F.lit(""))
 
 
 @pandas_udf(StringType())

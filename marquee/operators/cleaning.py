@@ -100,18 +100,38 @@ def add_release_decade(df: DataFrame) -> DataFrame:
     return if_present(df, "release_year", lambda d: d.withColumn("release_decade", decade_label("release_year")))
 
 
+def _typed_film_columns(present) -> list:
+    """Select list of cleaning steps 3 to 5 for the columns present."""
+    out = []
+    for c in present:
+        if c in MONEY_COLUMNS:
+            out.append(money_amount(c).alias(c))
+        elif c in RATING_COLUMNS:
+            out.append(rating_value(c).alias(c))
+        elif c == "release_year":
+            out.append(year_value(c).alias(c))
+        else:
+            out.append(F.col(c))
+    return out
+
+
 def typed_film_steps(df: DataFrame) -> DataFrame:
-    """Steps 2 to 5 of the film cleaning on rows with blanks already NULL."""
-    df = require_fields(df, REQUIRED_FILM_FIELDS)
-    df = type_money(df)
-    df = type_ratings(df)
-    return type_year(df, "release_year", drop_invalid=True)
+    """Steps 2 to 5 of the film cleaning on rows with blanks already NULL.
+
+    One filter and one projection: title and genre required, money,
+    ratings and year typed, rows without a valid year dropped.
+    """
+    present = df.where(F.col("title").isNotNull() & F.col("genre").isNotNull()).select(*_typed_film_columns(df.columns))
+    if "release_year" not in df.columns:
+        return present
+    return present.where(F.col("release_year").isNotNull())
 
 
 def clean_films(feed: DataFrame) -> DataFrame:
     """The typed, deduplicated film table of the raw zone (all six steps)."""
-    rows = blanks_to_null(feed.select(*FILM_COLUMNS), FILM_COLUMNS)
-    return add_release_decade(typed_film_steps(dedup_rows(rows))).select(*CLEAN_FILM_COLUMNS)
+    rows = feed.select(*[blank_to_null(c).alias(c) for c in FILM_COLUMNS]).distinct()
+    typed = typed_film_steps(rows)
+    return typed.select(*FILM_COLUMNS, decade_label("release_year").alias("release_decade"))
 
 
 def typed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataFrame:
@@ -121,8 +141,8 @@ def typed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataF
     (latest figures, revenue deltas, late reports).
     """
     keep = [c for c in keep if c not in FILM_COLUMNS]
-    rows = blanks_to_null(feed.select(*FILM_COLUMNS, *keep), FILM_COLUMNS)
-    return typed_film_steps(rows).select(*FILM_COLUMNS, *keep)
+    rows = feed.select(*[blank_to_null(c).alias(c) for c in FILM_COLUMNS], *keep)
+    return typed_film_steps(rows)
 
 
 def clean_ratings(feed: DataFrame) -> DataFrame:

@@ -46,13 +46,13 @@ CURATED_PATHS = {
 }
 # Sort order each curated table is written in (readers must not rely on it).
 CURATED_ORDER = {
-    "film_revenue": [F.col("global_box_office").desc()],
-    "genre_roi": [F.col("roi_promedio").desc()],
-    "season_sales": [F.col("revenue_total").desc()],
-    "top_films": [F.col("global_box_office").desc()],
-    "director_ranking": [F.col("score_ponderado").desc()],
-    "film_opening": [F.col("ratio_arranque").desc()],
-    "genre_opening": [F.col("genre"), F.col("tipo_arranque")],
+    "film_revenue": [("global_box_office", "desc")],
+    "genre_roi": [("roi_promedio", "desc")],
+    "season_sales": [("revenue_total", "desc")],
+    "top_films": [("global_box_office", "desc")],
+    "director_ranking": [("score_ponderado", "desc")],
+    "film_opening": [("ratio_arranque", "desc")],
+    "genre_opening": [("genre", "asc"), ("tipo_arranque", "asc")],
 }
 
 
@@ -91,7 +91,7 @@ def write_table(df: DataFrame, path: str, order=None, mode: str = "overwrite") -
     obs = Observation()
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if order:
-        counted = counted.orderBy(*order)
+        counted = counted.orderBy(*[F.col(c).desc() if d == "desc" else F.col(c).asc() for c, d in order])
     counted.write.mode(mode).parquet(path)
     return int(obs.get["rows"])
 

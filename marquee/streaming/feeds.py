@@ -41,18 +41,18 @@ from marquee.session import path_exists
 from marquee.sources.landing import MANIFEST_SCHEMA, manifest_rows, write_file_copies, zone_paths
 from marquee.sources.tables import FILM_COLUMNS
 
-FILM_FEED_SCHEMA = StructType.fromDDL(
+FILM_FEED_SCHEMA = (
     "source_file string, landed_at timestamp_ntz, reported_at timestamp_ntz, title string, genre string, "
     "director string, release_year string, release_date string, production_budget string, "
     "us_box_office string, global_box_office string, opening_day_sales string, first_week_us_sales string, "
     "imdb_rating string, rotten_tomatoes_score string"
 )
-LANDING_FILES_SCHEMA = StructType.fromDDL(
+LANDING_FILES_SCHEMA = (
     "file_id bigint, source string, file_name string, landed_at timestamp_ntz, content string"
 )
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: StructType | str, name_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (oldest first)."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if name_glob:
