@@ -43,3 +43,21 @@ def nfc(s: pd.Series) -> pd.Series:
 def title_key(c: Column | str) -> Column:
     """NFC, trimmed of spaces, lower-cased: the key that groups spellings."""
     return F.lower(F.trim(nfc(_col(c))))
+
+
+@pandas_udf(StringType())
+def fold_title(s: pd.Series) -> pd.Series:
+    """Loose title: accents removed, letters and digits only, lower-cased.
+
+    Two spellings that differ only in accents, punctuation, spacing or case
+    get the same loose title.
+    """
+
+    def one(v):
+        if v is None or (isinstance(v, float) and pd.isna(v)):
+            return v
+        decomposed = unicodedata.normalize("NFKD", v)
+        kept = "".join(ch for ch in decomposed if ch.isalnum() and not unicodedata.combining(ch))
+        return kept.lower()
+
+    return s.map(one)

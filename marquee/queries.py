@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import cleaning
 from marquee.operators.quantiles import approx_quantiles
-from marquee.plans import history, jobs, kpis, latest, quality, ratings
+from marquee.plans import classifier, history, identity, jobs, kpis, latest, quality, ratings
 from marquee.session import scratch_path
 from marquee.sources import landed_csv
 from marquee.sources.landing import land_files
@@ -353,3 +353,14 @@ def stream_land_files(spark: SparkSession, root: str) -> DataFrame:
     files = feeds.file_stream(spark, root, feeds.LANDING_FILES_SCHEMA, name_glob="landing_files.parquet")
     feeds.run_available(feeds.land_files_stream(files, f"{work}/landing", f"{work}/checkpoint"))
     return feeds.read_stream_manifests(spark, f"{work}/landing")
+
+
+# Modelling and identity --------------------------------------------------------
+
+
+def sustained_run_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return classifier.sustained_run_predictions(_latest(spark, root))
+
+
+def film_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return identity.film_identity(read_film_feed(spark, root), read_rating_feed(spark, root))
