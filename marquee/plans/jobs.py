@@ -84,15 +84,15 @@ class Lake:
 def write_table(df: DataFrame, path: str, order=None, mode: str = "overwrite") -> int:
     """Write a Parquet table (replacing it) and return the rows written.
 
-    The count comes from an ``observe`` on the unsorted rows, so it costs no
-    extra pass (an observation below a global sort would also count the
-    sort's sampling pass).
+    ``order`` is a list of ``(column, "asc" | "desc")`` the table is written
+    in. The count comes from an ``observe`` on the rows as written, so it
+    costs no extra pass; it sits above the sort, because below it the
+    sort's sampling pass would be counted too.
     """
-    obs = Observation()
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if order:
-        counted = counted.orderBy(*[F.col(c).desc() if d == "desc" else F.col(c).asc() for c, d in order])
-    counted.write.mode(mode).parquet(path)
+        df = df.orderBy(*[F.col(c).desc() if d == "desc" else F.col(c).asc() for c, d in order])
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
     return int(obs.get["rows"])
 
 
