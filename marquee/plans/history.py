@@ -55,11 +55,15 @@ def out_of_order_reports(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_report(feed: DataFrame) -> DataFrame:
-    """Per landed file: its rows and how many repeat another line of it."""
+    """Per landed file: its rows and how many repeat another line of it.
+
+    ``landed_at`` is the file's landing time (the earliest, should a file
+    carry several).
+    """
     cols = feed.columns
     distinct_lines = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return distinct_lines.groupBy("source_file").agg(
-        F.first("landed_at").alias("landed_at"),
+        F.min("landed_at").alias("landed_at"),
         F.sum("copies").alias("rows"),
         (F.sum("copies") - F.count(F.lit(1))).alias("extra_copies"),
     )

@@ -1,9 +1,11 @@
-"""Reference SQL (DuckDB dialect) for the core film reports.
+"""Reference SQL (DuckDB dialect) for the film reports.
 
-Each ``<name>.sql`` file beside this module states what one report returns
-in plain SQL over the landed tables ``film_feed`` and ``rating_feed``; KPI
-statements read a relation ``clean_films``, which :func:`reference_sql`
-supplies from ``clean_films.sql``. The test suite runs these in DuckDB and
+The ``sql/`` folder beside this module states what each report returns in
+plain SQL over the landed tables ``film_feed``, ``rating_feed`` and
+``landing_files``. Shared building blocks (``clean_films``,
+``clean_ratings``, ``typed_film_rows``, ``latest_film_figures``,
+``dated_films``, ``opening_classes``) are supplied to every statement as
+common table expressions. The test suite runs the statements in DuckDB and
 compares them with the Spark plans.
 """
 
@@ -11,23 +13,85 @@ from __future__ import annotations
 
 from pathlib import Path
 
-HERE = Path(__file__).parent
-STANDALONE = {"clean_films", "clean_ratings", "latest_film_figures"}
-ON_CLEAN_FILMS = {"film_revenue", "genre_roi", "season_sales", "top_films", "director_ranking", "film_opening", "genre_opening"}
+SQL_DIR = Path(__file__).parent / "sql"
+
+# Building blocks, in dependency order.
+BLOCKS = ["clean_films", "clean_ratings", "typed_film_rows", "latest_film_figures", "dated_films", "opening_classes"]
+
+# Reports whose result is a building block as a whole.
+WHOLE_BLOCK = {
+    "clean_films": "clean_films",
+    "stream_clean_films": "clean_films",
+    "incremental_clean_films": "clean_films",
+    "clean_ratings": "clean_ratings",
+    "latest_film_figures": "latest_film_figures",
+    "upsert_film_table": "latest_film_figures",
+    "stream_film_upsert": "latest_film_figures",
+}
+# Reports that return what another report returns.
+SAME_AS = {
+    "roi_report": "genre_roi",
+    "season_report": "top_films",
+    "opening_report": "film_opening",
+    "stream_opening_classes": "genre_opening",
+}
+BODIES = [
+    "film_revenue",
+    "genre_roi",
+    "genre_decade_roi",
+    "season_sales",
+    "season_sales_by_year",
+    "season_sales_latest",
+    "top_films",
+    "top_films_per_season",
+    "top_films_latest",
+    "director_ranking",
+    "director_ranking_latest",
+    "director_positions",
+    "top_directors_per_genre",
+    "film_opening",
+    "film_opening_latest",
+    "genre_opening",
+    "genre_opening_wide",
+    "opening_class_by_year",
+    "negative_amounts",
+    "year_date_mismatch",
+    "distinct_films_per_genre",
+    "genre_roi_latest",
+    "clean_films_audit",
+    "films_with_ratings",
+    "rating_coverage_by_genre",
+    "unmatched_ratings",
+    "latest_ratings",
+    "title_spelling_variants",
+    "duplicate_report",
+    "report_revenue_deltas",
+    "out_of_order_reports",
+    "feed_column_profile",
+    "landing_windows",
+    "stream_genre_totals",
+    "kpi_reconciliation",
+]
 
 
 def _read(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def _with_blocks(body: str) -> str:
+    ctes = ",\n".join(f"{b} AS (\n{_read(b)}\n)" for b in BLOCKS)
+    return f"WITH {ctes}\n{body}"
 
 
 def reference_sql(name: str) -> str:
     """A complete DuckDB statement for the report ``name``."""
-    if name in STANDALONE:
-        return _read(name)
-    if name in ON_CLEAN_FILMS:
-        return f"WITH clean_films AS (\n{_read('clean_films')}\n)\n{_read(name)}"
-    raise KeyError(name)
+    if name in WHOLE_BLOCK:
+        return _with_blocks(f"SELECT * FROM {WHOLE_BLOCK[name]}")
+    target = SAME_AS.get(name, name)
+    if target not in BODIES:
+        raise KeyError(name)
+    return _with_blocks(_read(target))
 
 
 def reference_names() -> list[str]:
-    return sorted(STANDALONE | ON_CLEAN_FILMS)
+    return sorted(set(WHOLE_BLOCK) | set(SAME_AS) | set(BODIES))
