@@ -31,8 +31,11 @@ from marquee.sources.tables import FILM_COLUMNS
 FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
 # One record: fields separated by commas, ending at a line feed or the end.
 RECORD = r"(" + FIELD + r"(?:," + FIELD + r")*+)(?:\n|\z)"
-# Fields of one record (the record has no line end).
-FIELD_IN_RECORD = r"(?:^|,)(" + FIELD + r")"
+# Fields of one record (the record has no line end). Each field starts at
+# the record's start or right after a comma; the lookbehind (rather than
+# consuming the comma) keeps an empty first field from hiding the comma
+# that follows it.
+FIELD_IN_RECORD = r"(?<=^|,)(" + FIELD + r")"
 
 REQUIRED_COLUMNS = {
     "films": [

@@ -22,6 +22,7 @@ FILES = [
     (8, "ratings", "r.csv", "Title,Rating,Year\nA,6.5,2020\n"),
     (9, "films", "empty.csv", ""),
     (10, "films", "repeat.csv", HEADER + "\nR,Drama,X,2020,,1,2,3,4,5,6,7\nR,Drama,X,2020,,1,2,3,4,5,6,7\n"),
+    (11, "films", "empty_first.csv", HEADER + "\n,Drama,X,2020,,1,2,3,4,5,6,7\n,,,,,,,,,,,\n"),
 ]
 
 
@@ -60,6 +61,12 @@ def test_rows_match_python_csv(spark):
     assert sum(1 for r in got if r[1] == "R") == 2
 
 
+def test_quoted_empty_field_is_an_empty_string(spark):
+    files = spark.createDataFrame([(1, "films", "q.csv", T0, HEADER + '\n"",Drama,Y,2021,,,,,,,,\n')], LANDING_DDL)
+    (row,) = read_landed_films(files).collect()
+    assert row.title == "" and row.genre == "Drama" and row.release_date is None
+
+
 def test_header_validation(spark):
     got = {r.file_id: (r.status, list(r.problem_columns)) for r in validate_landed_headers(landing(spark)).collect()}
     assert got[1] == ("ok", [])
