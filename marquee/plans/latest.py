@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import title_key
 from marquee.operators.cleaning import typed_film_rows, typed_rating_rows
 from marquee.operators.latest import latest_per_key
+from marquee.operators.quantiles import exact_median
 from marquee.operators.ranking import top_k
 from marquee.plans import kpis
 from marquee.sources.tables import FILM_COLUMNS
@@ -129,3 +130,18 @@ def latest_ratings(feed: DataFrame) -> DataFrame:
     order = [("landed_at", "desc"), ("__rating_order", "asc"), ("category", "asc")]
     best = latest_per_key(rows.select("title_key", "year", "__rating_order", "landed_at", "title", "rating", "category"), ["title_key", "year"], order)
     return best.select("title_key", "year", "title", "rating", "category", "landed_at")
+
+
+def genre_legs_latest(latest: DataFrame) -> DataFrame:
+    """Per genre, how long films keep selling after their first week.
+
+    ``legs`` of a film is its US gross over its first-week US gross (latest
+    figures, films with both positive); a film that only sold in its first
+    week has legs 1. Per genre: films, mean legs and exact median legs.
+    """
+    rows = latest.where((F.col("first_week_us_sales") > 0) & (F.col("us_box_office") > 0)).select(
+        "genre", (F.col("us_box_office") / F.col("first_week_us_sales")).alias("legs")
+    )
+    stats = rows.groupBy("genre").agg(F.count(F.lit(1)).alias("films"), F.avg("legs").alias("legs_promedio"))
+    medians = exact_median(rows, ["genre"], "legs").withColumnRenamed("median", "legs_mediana")
+    return stats.join(medians, "genre", "left").select("genre", "films", "legs_promedio", "legs_mediana")

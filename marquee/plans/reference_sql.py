@@ -58,6 +58,7 @@ BODIES = [
     "year_date_mismatch",
     "distinct_films_per_genre",
     "genre_roi_latest",
+    "genre_legs_latest",
     "clean_films_audit",
     "films_with_ratings",
     "rating_coverage_by_genre",

@@ -172,6 +172,10 @@ def top_films_latest(spark: SparkSession, root: str) -> DataFrame:
     return latest.top_films_latest(_latest(spark, root))
 
 
+def genre_legs_latest(spark: SparkSession, root: str) -> DataFrame:
+    return latest.genre_legs_latest(_latest(spark, root))
+
+
 def distinct_films_per_genre(spark: SparkSession, root: str) -> DataFrame:
     return latest.distinct_films_per_genre(_films(spark, root))
 
