@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.text import title_key
+from marquee.operators.cleaning import typed_film_rows
 from marquee.operators.sequence import previous_in_sequence
 from marquee.plans.latest import keyed_film_rows
 
@@ -21,8 +23,11 @@ def report_revenue_deltas(feed: DataFrame) -> DataFrame:
     Reports of one film with equal ``reported_at`` count once, with the
     largest revenue; late rows take their place by ``reported_at``.
     """
-    rows = keyed_film_rows(feed, keep=("reported_at",))
-    reports = rows.groupBy(*FILM_KEY, "reported_at").agg(F.max("global_box_office").alias("global_box_office"))
+    rows = typed_film_rows(feed, keep=("reported_at",))
+    # Reduce per spelling first, so the title key is computed on few rows.
+    spelled = rows.groupBy("title", "release_year", "reported_at").agg(F.max("global_box_office").alias("g"))
+    keyed = spelled.withColumn("title_key", title_key("title"))
+    reports = keyed.groupBy(*FILM_KEY, "reported_at").agg(F.max("g").alias("global_box_office"))
     chained = previous_in_sequence(
         reports, FILM_KEY, "reported_at", "global_box_office", prev_ts="previous_reported_at", prev_value="previous_global"
     )

@@ -28,7 +28,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from marquee.operators import cleaning
 from marquee.operators.latest import latest_per_key
 from marquee.plans import kpis
-from marquee.plans.latest import LATEST_COLUMNS, LATEST_ORDER, keyed_film_rows
+from marquee.plans.latest import LATEST_COLUMNS, LATEST_ORDER, latest_film_figures
 from marquee.session import path_exists
 from marquee.sources.landing import land_files
 from marquee.sources.tables import FILM_COLUMNS, read_film_feed, read_landing_files, read_rating_feed
@@ -259,7 +259,10 @@ def read_incremental_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_latest(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """The current-film table after merging new cleaned, keyed rows.
+    """The current-film table after merging the latest rows of new reports.
+
+    ``rows`` has the current-film columns (for example
+    ``latest_film_figures`` of a batch of landed reports).
 
     The stored row of a key is replaced only by a row that wins under the
     latest-figures ordering, so merging is idempotent and order-free: a
@@ -294,7 +297,7 @@ def upsert_film_files(spark: SparkSession, feed: DataFrame, table: str, files_pe
     for start in range(0, len(files), step):
         batch = files[start : start + step]
         batch_df = spark.createDataFrame([(f,) for f in batch], "source_file string")
-        rows = keyed_film_rows(feed.join(batch_df, "source_file"))
+        rows = latest_film_figures(feed.join(batch_df, "source_file"))
         current = spark.read.parquet(f"{table}/v={version}") if version > 0 else None
         merged_table = merge_latest(current, rows)
         version += 1

@@ -49,9 +49,19 @@ def keyed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataF
 
 
 def latest_film_figures(feed: DataFrame) -> DataFrame:
-    """One row per film with its most recently reported figures."""
-    rows = keyed_film_rows(feed).select(*LATEST_COLUMNS)
-    return latest_per_key(rows, ["title_key", "release_year"], LATEST_ORDER).select(*LATEST_COLUMNS)
+    """One row per film with its most recently reported figures.
+
+    Two aggregates with the same total order: first per raw title and year
+    (combined map-side, so the many reports of a film collapse early), then,
+    once the title key is computed for those few rows, per title key and
+    year. The best row of a film is the best of its spellings' best rows,
+    and the Python normalisation runs once per spelling, not per report.
+    """
+    rows = typed_film_rows(feed, keep=("reported_at", "landed_at"))
+    value_columns = [c for c in LATEST_COLUMNS if c not in ("title_key", "release_year", "title")]
+    per_spelling = latest_per_key(rows.select("title", "release_year", *value_columns), ["title", "release_year"], LATEST_ORDER)
+    keyed = per_spelling.withColumn("title_key", title_key("title")).select(*LATEST_COLUMNS)
+    return latest_per_key(keyed, ["title_key", "release_year"], LATEST_ORDER).select(*LATEST_COLUMNS)
 
 
 def genre_roi_latest(latest: DataFrame) -> DataFrame:
@@ -101,21 +111,26 @@ def top_films_latest(latest: DataFrame, k: int = 100) -> DataFrame:
     return numbered.select("position", "title_key", "release_year", "title", "genre", "global_box_office")
 
 
+def _genre_films(films: DataFrame) -> DataFrame:
+    """Distinct (genre, title key, year), keyed after reducing to spellings."""
+    spellings = films.select("genre", "title", "release_year").distinct()
+    return spellings.select("genre", "release_year", title_key("title").alias("title_key"))
+
+
 def distinct_films_per_genre(films: DataFrame) -> DataFrame:
     """Clean rows and distinct films (title key, year) per genre."""
-    keyed = films.select("genre", "release_year", title_key("title").alias("title_key"))
-    return keyed.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("title_key", "release_year").alias("films")
-    )
+    rows = films.groupBy("genre").agg(F.count(F.lit(1)).alias("rows"))
+    distinct = _genre_films(films).groupBy("genre").agg(F.count_distinct("title_key", "release_year").alias("films"))
+    return rows.join(distinct, "genre").select("genre", "rows", "films")
 
 
 def distinct_films_per_genre_approx(films: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Clean rows and a HyperLogLog++ estimate of distinct films per genre."""
-    keyed = films.select("genre", "release_year", title_key("title").alias("title_key"))
-    return keyed.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.struct("title_key", "release_year"), rsd).alias("films_approx"),
+    rows = films.groupBy("genre").agg(F.count(F.lit(1)).alias("rows"))
+    approx = _genre_films(films).groupBy("genre").agg(
+        F.approx_count_distinct(F.struct("title_key", "release_year"), rsd).alias("films_approx")
     )
+    return rows.join(approx, "genre").select("genre", "rows", "films_approx")
 
 
 def latest_ratings(feed: DataFrame) -> DataFrame:

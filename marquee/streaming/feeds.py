@@ -36,7 +36,7 @@ from pyspark.sql.types import StructType
 from marquee.functions.labels import opening_class, opening_ratio
 from marquee.operators import cleaning
 from marquee.plans.jobs import merge_latest
-from marquee.plans.latest import LATEST_COLUMNS, LATEST_SCHEMA, keyed_film_rows
+from marquee.plans.latest import LATEST_COLUMNS, LATEST_SCHEMA, latest_film_figures
 from marquee.session import path_exists
 from marquee.sources.landing import MANIFEST_SCHEMA, manifest_rows, write_file_copies, zone_paths
 from marquee.sources.tables import FILM_COLUMNS
@@ -134,7 +134,7 @@ def film_upsert_stream(feed: DataFrame, table: str, checkpoint: str, trigger: di
             return
         previous = max((v for v in done if v < batch_id), default=None)
         current = spark.read.parquet(f"{table}/v={previous}") if previous is not None else None
-        merged = merge_latest(current, keyed_film_rows(batch))
+        merged = merge_latest(current, latest_film_figures(batch))
         merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
         spark.createDataFrame([(batch_id,)], "v long").write.mode("overwrite").parquet(f"{table}/_committed/b={batch_id}")
 
