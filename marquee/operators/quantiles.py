@@ -34,8 +34,9 @@ from marquee.session import checkpoint_root
 SLICES = 65536
 COLLECT_LIMIT = 50_000
 MAX_ROUNDS = 80
-# Range tables up to this many rows (two per group at most) are broadcast
-# to the scans of the values; larger ones are joined by shuffle.
+# Range tables are broadcast to the scans of the values when the state table
+# (two rows per group at most, counted each round) is at most this long;
+# larger ones are joined by shuffle.
 BROADCAST_RANGES = 200_000
 
 
@@ -46,11 +47,6 @@ def _join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFr
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def _ranges_side(ranges: DataFrame) -> DataFrame:
-    """The range table, broadcast when its counted size allows."""
-    return F.broadcast(ranges) if ranges.count() <= BROADCAST_RANGES else ranges
-
-
 def _exponent_bucket(v: Column) -> Column:
     """Monotone coarse bucket: sign and binary exponent, specials apart."""
     mag = F.floor(F.log2(F.abs(v)))
@@ -84,18 +80,22 @@ def select_ranks(values: DataFrame, keys, value: str, targets: DataFrame, collec
     bounds = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi")
     )
-    state = _join(targets.select(*keys, "k"), bounds, keys).withColumn("base", F.lit(0).cast("long"))
+    state = _join(targets.select(*keys, "k"), bounds, keys).withColumn("base", F.lit(0).cast("long")).checkpoint()
+    is_open = (F.col("lo") != F.col("hi")) & (F.col("cnt") > collect_limit)
     rounds = 0
     while True:
-        open_ranges = state.where((F.col("lo") != F.col("hi")) & (F.col("cnt") > collect_limit))
-        if open_ranges.isEmpty():
+        # One small aggregate: are ranges still open, and how big is the table.
+        open_count, rows = state.agg(F.count_if(is_open), F.count(F.lit(1))).first()
+        if not open_count:
             break
         rounds += 1
         if rounds > MAX_ROUNDS:
             raise RuntimeError("rank selection did not converge")
-        settled = state.where(~((F.col("lo") != F.col("hi")) & (F.col("cnt") > collect_limit)))
-        ranges = open_ranges.select(*keys, "lo", "hi").distinct().checkpoint()
-        inside = _join(vals, _ranges_side(ranges), keys).where(F.col("v").between(F.col("lo"), F.col("hi")))
+        open_ranges = state.where(is_open)
+        settled = state.where(~is_open)
+        ranges = open_ranges.select(*keys, "lo", "hi").distinct()
+        side = F.broadcast(ranges) if rows <= BROADCAST_RANGES else ranges
+        inside = _join(vals, side, keys).where(F.col("v").between(F.col("lo"), F.col("hi")))
         bucket = _exponent_bucket(F.col("v")) if rounds == 1 else _slice_bucket(F.col("v"), F.col("lo"), F.col("hi"))
         rkeys = [*keys, "lo", "hi"]
         hist = inside.withColumn("b", bucket).groupBy(*rkeys, "b").agg(
@@ -114,11 +114,11 @@ def select_ranks(values: DataFrame, keys, value: str, targets: DataFrame, collec
             below.alias("base"),
         )
         state = settled.select(*keys, "k", "cnt", "lo", "hi", "base").unionByName(step).checkpoint()
-    state = state.checkpoint()
     single = state.where(F.col("lo") == F.col("hi")).select(*keys, "k", F.col("lo").alias("value"))
     small = state.where(F.col("lo") != F.col("hi"))
     ranges = small.select(*keys, "lo", "hi").distinct()
-    inside = _join(vals, _ranges_side(ranges), keys).where(F.col("v").between(F.col("lo"), F.col("hi")))
+    side = F.broadcast(ranges) if rows <= BROADCAST_RANGES else ranges
+    inside = _join(vals, side, keys).where(F.col("v").between(F.col("lo"), F.col("hi")))
     sorted_vals = inside.groupBy(*keys, "lo", "hi").agg(F.sort_array(F.collect_list("v")).alias("vs"))
     picked = _join(small, sorted_vals, [*keys, "lo", "hi"]).select(
         *keys, "k", F.element_at("vs", (F.col("k") - F.col("base")).cast("int")).alias("value")

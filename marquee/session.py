@@ -52,3 +52,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+SHUFFLING_NODES = ("Aggregate", "Join", "Window", "Repartition", "Deduplicate", "Sort", "Expand", "Generate")
+
+
+def has_shuffles(df) -> bool:
+    """Whether the optimised plan of ``df`` contains shuffling operators, so
+    that recomputing it (rather than reading a checkpoint) would be costly."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-!")
+        if node.startswith(SHUFFLING_NODES):
+            return True
+    return False

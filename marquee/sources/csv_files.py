@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.cleaning import normalize_name
+from marquee.operators.cleaning import normalize_headers
 from marquee.sources.landing import land_files
 from marquee.sources.tables import FILM_COLUMNS
 
@@ -57,10 +57,12 @@ def landed_csv_scan(files: DataFrame, landing_root: str, columns=None) -> DataFr
         group_root = f"{landing_root.rstrip('/')}/header_group={i}"
         land_files(keyed.where(F.col("__header") == h).drop("__header"), "films", group_root)
         df = read_csv(spark, f"{group_root}/films/files")
-        names = [normalize_name(c.replace("\ufeff", "")) for c in df.columns[:-1]]
-        if len(set(names)) < len(names):
+        df = df.toDF(*[c.replace("\ufeff", "") for c in df.columns])
+        try:
+            df = normalize_headers(df)
+        except ValueError:
             continue
-        df = df.toDF(*names, "source_path")
+        names = df.columns[:-1]
         parts.append(df.select(*[(F.col(c) if c in names else F.lit(None).cast("string")).alias(c) for c in columns], "source_path"))
     if not parts:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns) + ", source_path string")

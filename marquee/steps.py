@@ -25,8 +25,9 @@ from marquee.operators.ranking import top_k as first_k
 from marquee.plans import kpis
 from marquee.plans.jobs import write_table
 from marquee.session import scratch_path
+from marquee.sources import landed_csv
 from marquee.sources.csv_files import landed_csv_scan
-from marquee.sources.landing import MANIFEST_SCHEMA, land_files, line_count, zone_paths
+from marquee.sources.landing import MANIFEST_SCHEMA, land_files, line_count
 from marquee.sources.tables import FILM_COLUMNS, MONEY_COLUMNS, RATING_COLUMNS, read_film_feed, read_landing_files, read_rating_feed
 
 
@@ -98,8 +99,24 @@ def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV scan with its column names trimmed, lower-cased and snake_cased."""
-    return cleaning.normalize_headers(csv_scan(spark, root))
+    """Per landed file, each header name as written and as normalised.
+
+    ``collides`` marks files whose normalised names repeat (they are left
+    out of the parsed rows).
+    """
+    parsed = landed_csv.parsed_files(read_landing_files(spark, root).select("file_id", "source", "content"))
+    raw = landed_csv.record_fields(F.element_at("__records", 1))
+    pairs = parsed.where(F.size("__records") > 0).select(
+        "file_id", "source", "__collides", F.posexplode(F.arrays_zip(raw.alias("raw"), F.col("__names").alias("name")))
+    )
+    return pairs.select(
+        "file_id",
+        "source",
+        (F.col("pos") + 1).alias("position"),
+        F.col("col.raw").alias("header_name"),
+        F.col("col.name").alias("normalised_name"),
+        F.col("__collides").alias("collides"),
+    )
 
 
 def require_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -6,14 +6,13 @@ import random
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from marquee import queries
 from marquee.operators.cleaning import clean_films
 from marquee.plans.classifier import sustained_run_predictions
 from marquee.plans.identity import film_identity
 from marquee.sources.tables import FILM_COLUMNS
-from tests.helpers import T0, feed_df, feed_rows, film
+from tests.helpers import feed_df, feed_rows, film
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
