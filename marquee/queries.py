@@ -18,7 +18,7 @@ from marquee.plans import classifier, history, identity, jobs, kpis, latest, qua
 from marquee.session import scratch_path
 from marquee.sources import landed_csv
 from marquee.sources.landing import land_files
-from marquee.sources.tables import read_film_feed, read_landing_files, read_rating_feed
+from marquee.sources.tables import read_film_feed, read_landing_files, read_rating_feed, read_rating_feed_or_empty
 from marquee.streaming import feeds
 
 
@@ -27,7 +27,7 @@ def _films(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_ratings(read_rating_feed(spark, root, required=True))
+    return cleaning.clean_ratings(read_rating_feed_or_empty(spark, root))
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,7 @@ def quarantine_film_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rating_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_rating_rows(read_rating_feed(spark, root, required=True))
+    return cleaning.quarantine_rating_rows(read_rating_feed_or_empty(spark, root))
 
 
 # Curated KPIs ---------------------------------------------------------------
@@ -193,7 +193,7 @@ def revenue_deciles_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return latest.latest_ratings(read_rating_feed(spark, root, required=True))
+    return latest.latest_ratings(read_rating_feed_or_empty(spark, root))
 
 
 def films_with_ratings(spark: SparkSession, root: str) -> DataFrame:

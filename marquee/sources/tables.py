@@ -78,6 +78,17 @@ def read_rating_feed(spark: SparkSession, root: str, columns=None, required: boo
         return None
 
 
+RATING_FEED_SCHEMA = (
+    "source_file string, landed_at timestamp_ntz, title string, rating string, year string, category string"
+)
+
+
+def read_rating_feed_or_empty(spark: SparkSession, root: str) -> DataFrame:
+    """The ratings feed, or an empty one with its schema when it is absent."""
+    feed = read_rating_feed(spark, root)
+    return feed if feed is not None else spark.createDataFrame([], RATING_FEED_SCHEMA)
+
+
 def read_landing_files(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """Whole landed files: file_id, source, file_name, landed_at, content."""
     return read_source(spark, root, "landing_files", columns)

@@ -97,3 +97,13 @@ def test_landing_twice_replaces_the_snapshot(spark):
     assert [r.file_id for r in manifest.collect()] == [3]
     folders = [f for f in os.listdir(os.path.join(root, "films", "files")) if f.startswith("file_id=")]
     assert folders == ["file_id=3"]
+
+
+def test_ratings_reports_without_ratings_source(spark):
+    from marquee import queries
+
+    root = _source_folder(spark, with_ratings=False)
+    assert queries.clean_ratings(spark, root).count() == 0
+    assert queries.latest_ratings(spark, root).count() == 0
+    rows = queries.films_with_ratings(spark, root).collect()
+    assert len(rows) == 2 and all(r.ratings_count == 0 and r.rating_mean is None for r in rows)
