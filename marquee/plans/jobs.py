@@ -19,6 +19,7 @@ extra scan.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -157,34 +158,46 @@ REFRESH_SCHEMA = StructType(
 )
 
 
-def refresh_zones(spark: SparkSession, source_root: str, lake_root: str) -> DataFrame:
+def refresh_zones(spark: SparkSession, source_root: str, lake_root: str, parallel_jobs: int = 4) -> DataFrame:
     """Full refresh: landing, raw tables, then the seven curated KPIs.
 
     The film source is read once (by the clean film job); every KPI reads
-    the written raw film table. A missing film source fails the run; a
-    missing ratings source is reported as skipped. Returns one row per
-    output with the rows written.
+    the written raw film table. Independent outputs are written by
+    concurrent Spark jobs submitted from ``parallel_jobs`` driver threads:
+    first the two landings and the two raw tables, then the four KPI
+    reports. A missing film source fails the run; a missing ratings source
+    is reported as skipped. Returns one row per output with the rows
+    written.
     """
     if lake_root.rstrip("/") == source_root.rstrip("/") or lake_root.startswith(source_root.rstrip("/") + "/"):
         raise ValueError("the lake root must not lie inside the source folder")
     lake = Lake(lake_root)
-    results: list[tuple[str, int, bool]] = []
     landing = read_landing_files(spark, source_root)
-    films_manifest, films_skipped = land_files(landing, "films", lake.landing)
-    results.append(("manifest_films", 0 if films_skipped else films_manifest.count(), films_skipped))
-    ratings_manifest, ratings_skipped = land_files(landing, "ratings", lake.landing)
-    results.append(("manifest_ratings", 0 if ratings_skipped else ratings_manifest.count(), ratings_skipped))
-
     feed = read_film_feed(spark, source_root)
-    results.append(("clean_films", clean_films_job(spark, feed, lake), False))
     rating_feed = read_rating_feed(spark, source_root)
-    rated = clean_ratings_job(spark, rating_feed, lake)
-    results.append(("clean_ratings", rated or 0, rated is None))
 
-    films = spark.read.parquet(lake.raw_films)
-    counts: dict[str, int] = {}
-    for report in (roi_report, season_report, director_report, opening_report):
-        counts.update(report(films, lake))
+    def land(source: str) -> tuple[int, bool]:
+        manifest, skipped = land_files(landing, source, lake.landing)
+        return (0 if skipped else manifest.count()), skipped
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        films_landed = pool.submit(land, "films")
+        ratings_landed = pool.submit(land, "ratings")
+        films_cleaned = pool.submit(clean_films_job, spark, feed, lake)
+        ratings_cleaned = pool.submit(clean_ratings_job, spark, rating_feed, lake)
+        results: list[tuple[str, int, bool]] = [
+            ("manifest_films", *films_landed.result()),
+            ("manifest_ratings", *ratings_landed.result()),
+            ("clean_films", films_cleaned.result(), False),
+        ]
+        rated = ratings_cleaned.result()
+        results.append(("clean_ratings", rated or 0, rated is None))
+
+        films = spark.read.parquet(lake.raw_films)
+        reports = [pool.submit(r, films, lake) for r in (roi_report, season_report, director_report, opening_report)]
+        counts: dict[str, int] = {}
+        for report in reports:
+            counts.update(report.result())
     results.extend((name, counts[name], False) for name in CURATED_PATHS)
     return spark.createDataFrame(results, REFRESH_SCHEMA)
 
