@@ -114,6 +114,28 @@ def clean_ratings_job(spark: SparkSession, feed: DataFrame | None, lake: Lake) -
     return write_table(cleaning.clean_ratings(feed), lake.raw_ratings)
 
 
+def quarantine_job(spark: SparkSession, feed: DataFrame, rating_feed: DataFrame | None, lake: Lake) -> dict[str, int]:
+    """Write the film rows (and ratings rows) that cleaning removes, with reasons."""
+    out = {"quarantine_film_rows": write_table(cleaning.quarantine_film_rows(feed), lake.quarantine("films"))}
+    if rating_feed is not None:
+        out["quarantine_rating_rows"] = write_table(cleaning.quarantine_rating_rows(rating_feed), lake.quarantine("ratings"))
+    return out
+
+
+def write_curated(films: DataFrame, lake: Lake, name: str) -> int:
+    """Write one curated KPI table from the clean film table."""
+    builders = {
+        "film_revenue": lambda: kpis.film_revenue(films),
+        "genre_roi": lambda: kpis.genre_roi(kpis.with_roi(films)),
+        "season_sales": lambda: kpis.season_sales(films),
+        "top_films": lambda: kpis.top_films(films),
+        "director_ranking": lambda: kpis.director_ranking(films),
+        "film_opening": lambda: kpis.film_opening(films),
+        "genre_opening": lambda: kpis.genre_opening(kpis.with_opening(films)),
+    }
+    return write_table(builders[name](), lake.curated(name), CURATED_ORDER[name])
+
+
 def roi_report(films: DataFrame, lake: Lake) -> dict[str, int]:
     """Write the per-film revenue table and the per-genre ROI table."""
     revenue = kpis.with_roi(films)

@@ -34,15 +34,33 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
     return latest.latest_film_figures(read_film_feed(spark, root))
 
 
+def _scratch_lake(spark: SparkSession) -> jobs.Lake:
+    return jobs.Lake(scratch_path(spark, "lake"))
+
+
+def _curated(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Run the KPI job into a fresh lake and return the table it wrote."""
+    lake = _scratch_lake(spark)
+    jobs.write_curated(_films(spark, root), lake, name)
+    return jobs.read_curated(spark, lake, name)
+
+
 # Cleaning -------------------------------------------------------------------
 
 
 def clean_films(spark: SparkSession, root: str) -> DataFrame:
-    return _films(spark, root)
+    """The cleaning job into a fresh raw zone; returns the written table."""
+    lake = _scratch_lake(spark)
+    jobs.clean_films_job(spark, read_film_feed(spark, root), lake)
+    return spark.read.parquet(lake.raw_films)
 
 
 def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return _ratings(spark, root)
+    """The ratings cleaning job; no rows (and nothing written) without ratings."""
+    lake = _scratch_lake(spark)
+    if jobs.clean_ratings_job(spark, read_rating_feed(spark, root), lake) is None:
+        return _ratings(spark, root)
+    return spark.read.parquet(lake.raw_ratings)
 
 
 def clean_films_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -50,22 +68,29 @@ def clean_films_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_film_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_film_rows(read_film_feed(spark, root))
+    lake = _scratch_lake(spark)
+    jobs.quarantine_job(spark, read_film_feed(spark, root), None, lake)
+    return spark.read.parquet(lake.quarantine("films"))
 
 
 def quarantine_rating_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_rating_rows(read_rating_feed_or_empty(spark, root))
+    ratings = read_rating_feed(spark, root)
+    if ratings is None:
+        return cleaning.quarantine_rating_rows(read_rating_feed_or_empty(spark, root))
+    lake = _scratch_lake(spark)
+    jobs.write_table(cleaning.quarantine_rating_rows(ratings), lake.quarantine("ratings"))
+    return spark.read.parquet(lake.quarantine("ratings"))
 
 
 # Curated KPIs ---------------------------------------------------------------
 
 
 def film_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.film_revenue(_films(spark, root))
+    return _curated(spark, root, "film_revenue")
 
 
 def genre_roi(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.genre_roi(kpis.with_roi(_films(spark, root)))
+    return _curated(spark, root, "genre_roi")
 
 
 def genre_roi_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +102,7 @@ def genre_decade_roi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_sales(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.season_sales(_films(spark, root))
+    return _curated(spark, root, "season_sales")
 
 
 def season_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +110,7 @@ def season_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_films(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.top_films(_films(spark, root))
+    return _curated(spark, root, "top_films")
 
 
 def top_films_per_season(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +118,7 @@ def top_films_per_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def director_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.director_ranking(_films(spark, root))
+    return _curated(spark, root, "director_ranking")
 
 
 def director_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -105,11 +130,11 @@ def top_directors_per_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_opening(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.film_opening(_films(spark, root))
+    return _curated(spark, root, "film_opening")
 
 
 def genre_opening(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.genre_opening(kpis.with_opening(_films(spark, root)))
+    return _curated(spark, root, "genre_opening")
 
 
 def genre_opening_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -253,8 +278,11 @@ def validate_landed_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_landed_films(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaning of the landed files' rows, written to a fresh raw zone."""
     rows = landed_csv.read_landed_films(read_landing_files(spark, root)).drop("file_id")
-    return cleaning.clean_films(rows)
+    lake = _scratch_lake(spark)
+    jobs.clean_films_job(spark, rows, lake)
+    return spark.read.parquet(lake.raw_films)
 
 
 # Jobs that write the lake ----------------------------------------------------------
