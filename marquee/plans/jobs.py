@@ -264,7 +264,9 @@ def incremental_clean_films(spark: SparkSession, feed: DataFrame, table: str, up
     if mark is not None:
         rows = rows.where(F.col("landed_at") > F.lit(mark).cast("timestamp_ntz"))
     if up_to is not None:
-        rows = rows.where(F.col("landed_at") <= F.lit(up_to).cast("timestamp_ntz"))
+        # Compare as zone-less text-cast values: no session time zone applies.
+        bound = up_to.isoformat(sep=" ") if hasattr(up_to, "isoformat") else str(up_to)
+        rows = rows.where(F.col("landed_at") <= F.lit(bound).cast("timestamp_ntz"))
     new_mark = rows.agg(F.max("landed_at")).collect()[0][0]
     if new_mark is None:
         return 0

@@ -190,14 +190,18 @@ def daily_revenue_stream(
     ``allowed_lateness``) passes its end; rows for a closed day arriving
     later are dropped.
     """
+    # Watermarks need an instant: read the zone-less report time as UTC, so
+    # days run from midnight to midnight whatever the session time zone.
+    as_utc = F.timestamp_micros(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', reported_at)"))
     rows = cleaning.typed_film_steps(
         cleaning.blanks_to_null(feed.select(*FILM_COLUMNS, "reported_at"), FILM_COLUMNS)
-    ).withColumn("reported_at", F.col("reported_at").cast("timestamp"))
+    ).withColumn("event_time", as_utc)
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("day.start")) / F.lit(86_400_000_000)).cast("int"))
     daily = (
-        rows.withWatermark("reported_at", allowed_lateness)
-        .groupBy(F.window("reported_at", "1 day").alias("day"), "genre")
+        rows.withWatermark("event_time", allowed_lateness)
+        .groupBy(F.window("event_time", "1 day").alias("day"), "genre")
         .agg(F.count(F.lit(1)).alias("reports"), F.sum("global_box_office").alias("revenue_reported"))
-        .select(F.to_date(F.col("day.start")).alias("report_date"), "genre", "reports", "revenue_reported")
+        .select(day.alias("report_date"), "genre", "reports", "revenue_reported")
     )
     writer = daily.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
     return _start(writer.outputMode("append"), trigger)

@@ -123,3 +123,15 @@ def test_refresh_zones_counts_match_queries(spark, sf0001):
 def test_refresh_rejects_lake_inside_source(spark, sf0001):
     with pytest.raises(ValueError):
         jobs.refresh_zones(spark, sf0001, os.path.join(sf0001, "lake"))
+
+
+def test_incremental_cut_does_not_depend_on_session_zone(spark):
+    feed = _small_feed(spark)
+    table = os.path.join(fresh_dir(), "films")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert jobs.incremental_clean_films(spark, feed, table, up_to=T0) == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    jobs.incremental_clean_films(spark, feed, table)
+    assert_same_rows(jobs.read_incremental_table(spark, table).collect(), clean_films(feed).collect())

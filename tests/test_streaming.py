@@ -19,9 +19,14 @@ from tests.helpers import LANDING_DDL, T0, feed_df, feed_rows, film
 def _landed_folder(spark, feed, parts):
     """Writes the feed as one Parquet file per landing slice, oldest first."""
     folder = tempfile.mkdtemp(prefix="run-")
+    spark = feed.sparkSession
     times = sorted({r.landed_at for r in feed.select("landed_at").distinct().collect()})
-    for i, chunk in enumerate([times[j::parts] for j in range(parts)]):
-        feed.where(F.col("landed_at").isin(chunk)).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+    # Slices are joined on the zone-less landing time, so no session time
+    # zone takes part in matching them.
+    slices = spark.createDataFrame([(t, i % parts) for i, t in enumerate(times)], "landed_at timestamp_ntz, slice int")
+    tagged = feed.join(slices, "landed_at").select(*feed.columns, "slice")
+    for i in range(parts):
+        tagged.where(F.col("slice") == i).drop("slice").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
     return folder
 
 
@@ -118,3 +123,20 @@ def test_daily_revenue_stream_closes_days(spark):
     out = spark.read.parquet(f"{work}/t")
     assert set(out.columns) == {"report_date", "genre", "reports", "revenue_reported"}
     assert out.count() >= 1
+
+
+def test_daily_revenue_days_do_not_depend_on_session_zone(spark):
+    feed = _feed(spark)
+    results = []
+    for zone in ("UTC", "America/Montevideo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            folder = _landed_folder(spark, feed, 2)
+            work = tempfile.mkdtemp(prefix="run-")
+            feeds.run_available(feeds.daily_revenue_stream(_stream_feed(spark, folder), f"{work}/t", f"{work}/cp", "1 day"))
+            results.append(sorted(tuple(r) for r in spark.read.parquet(f"{work}/t").collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1]
+    days = {r[0] for r in results[0]}
+    assert min(days) >= (T0 - dt.timedelta(days=10)).date()
