@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, has_shuffles
 
 SLICES = 65536
 COLLECT_LIMIT = 50_000
@@ -132,6 +132,12 @@ def exact_median(df: DataFrame, keys, value: str, collect_limit: int = COLLECT_L
     NULL get no row. Returns keys and ``median``.
     """
     keys = list(keys)
+    df = df.select(*keys, value)
+    if has_shuffles(df):
+        # The selection scans its input a few times: materialise the narrow
+        # projection once rather than re-running upstream shuffles.
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint()
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     targets = counts.select(
         *keys,

@@ -53,7 +53,9 @@ def rating_coverage_by_genre(with_ratings: DataFrame) -> DataFrame:
 
 def unmatched_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Clean ratings rows that match no clean film row (NULL years never do)."""
-    film_keys = films.select(title_key("title").alias("title_key"), F.col("release_year").alias("year")).distinct()
+    # Keys are computed on distinct (title, year) pairs, not on every film row.
+    spellings = films.select("title", F.col("release_year").alias("year")).distinct()
+    film_keys = spellings.select(title_key("title").alias("title_key"), "year").distinct()
     keyed = ratings.withColumn("title_key", title_key("title"))
     out = keyed.join(film_keys, ["title_key", "year"], "left_anti")
     return out.select("title", "rating", "year", "category")
