@@ -127,9 +127,24 @@ def typed_film_steps(df: DataFrame) -> DataFrame:
     return present.where(F.col("release_year").isNotNull())
 
 
+def _present(c: str):
+    """Not NULL and not empty, on the raw column, so the scan can apply it."""
+    return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
+
+
+def has_title_and_genre(df: DataFrame) -> DataFrame:
+    """Rows with a title and a genre, tested on the landed text.
+
+    The test only reads a row's own values, so it gives the same result
+    before or after the dedup; applied first it reaches the Parquet scan as
+    pushed filters and shrinks the dedup shuffle.
+    """
+    return df.where(_present("title") & _present("genre"))
+
+
 def clean_films(feed: DataFrame) -> DataFrame:
     """The typed, deduplicated film table of the raw zone (all six steps)."""
-    rows = feed.select(*[blank_to_null(c).alias(c) for c in FILM_COLUMNS]).distinct()
+    rows = has_title_and_genre(feed).select(*[blank_to_null(c).alias(c) for c in FILM_COLUMNS]).distinct()
     typed = typed_film_steps(rows)
     return typed.select(*FILM_COLUMNS, decade_label("release_year").alias("release_decade"))
 
@@ -141,7 +156,7 @@ def typed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataF
     (latest figures, revenue deltas, late reports).
     """
     keep = [c for c in keep if c not in FILM_COLUMNS]
-    rows = feed.select(*[blank_to_null(c).alias(c) for c in FILM_COLUMNS], *keep)
+    rows = has_title_and_genre(feed).select(*[blank_to_null(c).alias(c) for c in FILM_COLUMNS], *keep)
     return typed_film_steps(rows)
 
 
