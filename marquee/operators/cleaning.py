@@ -80,16 +80,19 @@ def if_present(df: DataFrame, column: str, step) -> DataFrame:
 
 
 def type_money(df: DataFrame, columns=MONEY_COLUMNS) -> DataFrame:
+    """Money columns present to doubles, missing and unreadable as 0.0."""
     present = [c for c in columns if c in df.columns]
     return df.withColumns({c: money_amount(c) for c in present})
 
 
 def type_ratings(df: DataFrame, columns=RATING_COLUMNS) -> DataFrame:
+    """Rating columns present to doubles, unreadable as NULL, NaN kept."""
     present = [c for c in columns if c in df.columns]
     return df.withColumns({c: rating_value(c) for c in present})
 
 
 def type_year(df: DataFrame, column: str = "release_year", drop_invalid: bool = True) -> DataFrame:
+    """The year column to int (truncated); rows without one dropped unless told not to."""
     if column not in df.columns:
         return df
     out = df.withColumn(column, year_value(column))
@@ -97,6 +100,7 @@ def type_year(df: DataFrame, column: str = "release_year", drop_invalid: bool =
 
 
 def add_release_decade(df: DataFrame) -> DataFrame:
+    """Adds ``release_decade`` when the table has a release year."""
     return if_present(df, "release_year", lambda d: d.withColumn("release_decade", decade_label("release_year")))
 
 

@@ -60,6 +60,7 @@ def opening_features(latest: DataFrame) -> DataFrame:
 
 
 def opening_pipeline(hash_features: int = 256) -> Pipeline:
+    """Feature hashing, scaling and a multinomial logistic regression."""
     hasher = FeatureHasher(
         inputCols=["main_genre", "month_key"],
         outputCol="categorical",

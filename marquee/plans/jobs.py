@@ -172,6 +172,7 @@ def opening_report(films: DataFrame, lake: Lake) -> dict[str, int]:
 
 
 def read_curated(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    """A curated KPI table of a lake."""
     return spark.read.parquet(lake.curated(name))
 
 
@@ -352,5 +353,6 @@ def _upsert_state(spark: SparkSession, table: str):
 
 
 def read_upsert_table(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of a keyed current-film table."""
     version, _ = _upsert_state(spark, table)
     return spark.read.parquet(f"{table}/v={version}").select(*LATEST_COLUMNS)

@@ -95,4 +95,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
+    """Names of the reports that have a reference statement."""
     return sorted(set(WHOLE_BLOCK) | set(SAME_AS) | set(BODIES))

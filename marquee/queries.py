@@ -64,16 +64,19 @@ def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_films_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows left after each film cleaning stage (read, deduplicated, title and genre present, valid year)."""
     return cleaning.film_cleaning_audit(read_film_feed(spark, root))
 
 
 def quarantine_film_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every film row the cleaning removes, with its reason, as written to the quarantine table."""
     lake = _scratch_lake(spark)
     jobs.quarantine_job(spark, read_film_feed(spark, root), None, lake)
     return spark.read.parquet(lake.quarantine("films"))
 
 
 def quarantine_rating_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every ratings row the ratings cleaning removes, with its reason, as written."""
     ratings = read_rating_feed(spark, root)
     if ratings is None:
         return cleaning.quarantine_rating_rows(read_rating_feed_or_empty(spark, root))
@@ -86,74 +89,92 @@ def quarantine_rating_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and ROI per clean row with a positive budget, as written to the curated zone."""
     return _curated(spark, root, "film_revenue")
 
 
 def genre_roi(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: mean and exact median ROI, films and revenue, as written to the curated zone."""
     return _curated(spark, root, "genre_roi")
 
 
 def genre_roi_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Genre ROI with a sketch median, for genres too large to sort exactly; other measures exact."""
     return kpis.genre_roi_approx(kpis.with_roi(_films(spark, root)))
 
 
 def genre_decade_roi(spark: SparkSession, root: str) -> DataFrame:
+    """ROI, exact median ROI and revenue per genre and release decade, budget > 0."""
     return kpis.genre_decade_roi(_films(spark, root))
 
 
 def season_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per southern-hemisphere release season, as written to the curated zone."""
     return _curated(spark, root, "season_sales")
 
 
 def season_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Season revenue split by release year, to compare seasons across years."""
     return kpis.season_sales_by_year(_films(spark, root))
 
 
 def top_films(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 highest-grossing clean rows, as written to the curated zone."""
     return _curated(spark, root, "top_films")
 
 
 def top_films_per_season(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 highest-grossing clean rows within each release season, ranked."""
     return kpis.top_films_per_season(_films(spark, root))
 
 
 def director_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Directors by mean revenue weighted by ln(1 + films), as written to the curated zone."""
     return _curated(spark, root, "director_ranking")
 
 
 def director_positions(spark: SparkSession, root: str) -> DataFrame:
+    """The director ranking numbered 1, 2, ... by score, ties by name."""
     return kpis.director_positions(kpis.director_ranking(_films(spark, root)))
 
 
 def top_directors_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best directors of each genre by weighted revenue score."""
     return kpis.top_directors_per_genre(_films(spark, root))
 
 
 def film_opening(spark: SparkSession, root: str) -> DataFrame:
+    """Opening-day share of US revenue per clean row with its class, as written."""
     return _curated(spark, root, "film_opening")
 
 
 def genre_opening(spark: SparkSession, root: str) -> DataFrame:
+    """Film rows per genre and opening class, as written to the curated zone."""
     return _curated(spark, root, "genre_opening")
 
 
 def genre_opening_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, film rows in each opening class side by side, with the total."""
     return kpis.genre_opening_wide(kpis.with_opening(_films(spark, root)))
 
 
 def opening_class_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Film rows and mean opening ratio per release year and opening class."""
     return kpis.opening_class_by_year(kpis.with_opening(_films(spark, root)))
 
 
 def negative_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows with negative money amounts, which cleaning keeps and KPIs absorb."""
     return kpis.negative_amounts(_films(spark, root))
 
 
 def year_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows whose readable release date lies in another year than their release year."""
     return kpis.year_date_mismatch(_films(spark, root))
 
 
 def kpi_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Row-count cross-checks between the curated tables and the clean table."""
     feed = read_film_feed(spark, root)
     films = cleaning.clean_films(feed)
     revenue = kpis.with_roi(films)
@@ -174,42 +195,52 @@ def kpi_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_film_figures(spark: SparkSession, root: str) -> DataFrame:
+    """One row per film (title key, year) with its most recently reported figures."""
     return _latest(spark, root)
 
 
 def genre_roi_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Genre ROI counting each film once, by its latest figures."""
     return latest.genre_roi_latest(_latest(spark, root))
 
 
 def director_ranking_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Director ranking counting each film once, by its latest figures."""
     return latest.director_ranking_latest(_latest(spark, root))
 
 
 def season_sales_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Season revenue counting each film once, by its latest figures."""
     return latest.season_sales_latest(_latest(spark, root))
 
 
 def film_opening_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Opening class per film from its latest figures."""
     return latest.film_opening_latest(_latest(spark, root))
 
 
 def top_films_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 highest-grossing films, each listed once, numbered."""
     return latest.top_films_latest(_latest(spark, root))
 
 
 def genre_legs_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, how many times its first-week US gross films end up selling (latest figures)."""
     return latest.genre_legs_latest(_latest(spark, root))
 
 
 def distinct_films_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows and distinct films per genre, exposing restated and repeated reports."""
     return latest.distinct_films_per_genre(_films(spark, root))
 
 
 def distinct_films_per_genre_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows and an approximate distinct-film count per genre."""
     return latest.distinct_films_per_genre_approx(_films(spark, root))
 
 
 def revenue_deciles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate deciles of global revenue per genre."""
     probs = [i / 10 for i in range(1, 10)]
     return approx_quantiles(_films(spark, root), ["genre"], "global_box_office", probs)
 
@@ -218,18 +249,22 @@ def revenue_deciles_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """One current rating per title key and year, the latest landed export winning."""
     return latest.latest_ratings(read_rating_feed_or_empty(spark, root))
 
 
 def films_with_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean film row with the count and mean of its matching ratings."""
     return ratings.films_with_ratings(_films(spark, root), _ratings(spark, root))
 
 
 def rating_coverage_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Share of clean film rows per genre that the ratings source covers."""
     return ratings.rating_coverage_by_genre(ratings.films_with_ratings(_films(spark, root), _ratings(spark, root)))
 
 
 def unmatched_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ratings rows that match no clean film row."""
     return ratings.unmatched_ratings(_ratings(spark, root), _films(spark, root))
 
 
@@ -237,22 +272,27 @@ def unmatched_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_revenue_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Global revenue gained between successive reports of each film."""
     return history.report_revenue_deltas(read_film_feed(spark, root))
 
 
 def out_of_order_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Reports that landed after a newer report of the same film had landed."""
     return history.out_of_order_reports(read_film_feed(spark, root))
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file, its rows and how many repeat another line of the file."""
     return history.duplicate_report(read_film_feed(spark, root))
 
 
 def title_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Title keys written several ways (case, padding, Unicode form) in the feed."""
     return quality.title_spelling_variants(read_film_feed(spark, root))
 
 
 def feed_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, empty, distinct and non-numeric values of every raw film column."""
     return quality.feed_column_profile(read_film_feed(spark, root))
 
 
@@ -260,20 +300,24 @@ def feed_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_films(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the film files into a fresh landing zone; returns the manifest entries."""
     manifest, _ = land_files(read_landing_files(spark, root), "films", scratch_path(spark, "landing"))
     return manifest
 
 
 def land_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the ratings files into a fresh landing zone; no rows when there are none."""
     manifest, _ = land_files(read_landing_files(spark, root), "ratings", scratch_path(spark, "landing"))
     return manifest
 
 
 def read_landed_films(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve film columns of every landed film file, matched by header name."""
     return landed_csv.read_landed_films(read_landing_files(spark, root))
 
 
 def validate_landed_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: header collisions or missing required columns, else ok."""
     return landed_csv.validate_landed_headers(read_landing_files(spark, root))
 
 
@@ -289,6 +333,7 @@ def clean_landed_films(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh into a fresh lake; one row per output with the rows written."""
     return jobs.refresh_zones(spark, root, scratch_path(spark, "lake"))
 
 
@@ -299,18 +344,21 @@ def _clean_lake(spark: SparkSession, root: str) -> tuple[jobs.Lake, DataFrame]:
 
 
 def roi_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ROI job: writes the per-film and per-genre tables, returns the genre table."""
     lake, films = _clean_lake(spark, root)
     jobs.roi_report(films, lake)
     return jobs.read_curated(spark, lake, "genre_roi")
 
 
 def season_report(spark: SparkSession, root: str) -> DataFrame:
+    """The season job: writes season sales and the top 100 films, returns the top films."""
     lake, films = _clean_lake(spark, root)
     jobs.season_report(films, lake)
     return jobs.read_curated(spark, lake, "top_films")
 
 
 def opening_report(spark: SparkSession, root: str) -> DataFrame:
+    """The opening job: writes per-film classes and genre counts, returns the per-film table."""
     lake, films = _clean_lake(spark, root)
     jobs.opening_report(films, lake)
     return jobs.read_curated(spark, lake, "film_opening")
@@ -345,42 +393,49 @@ def _feed_stream(spark: SparkSession, root: str):
 
 
 def stream_clean_films(spark: SparkSession, root: str) -> DataFrame:
+    """The film cleaning run as a stream over the landed feed; returns the raw table."""
     work = scratch_path(spark, "stream_clean_films")
     feeds.run_available(feeds.clean_films_stream(_feed_stream(spark, root), f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table").select(*cleaning.CLEAN_FILM_COLUMNS)
 
 
 def stream_genre_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running rows, revenue and budget per genre kept by a stream of the feed."""
     work = scratch_path(spark, "stream_genre_totals")
     feeds.run_available(feeds.genre_totals_stream(_feed_stream(spark, root), f"{work}/result", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/result")
 
 
 def stream_opening_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Running film rows per genre and opening class kept by a stream of the feed."""
     work = scratch_path(spark, "stream_opening_classes")
     feeds.run_available(feeds.opening_classes_stream(_feed_stream(spark, root), f"{work}/result", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/result")
 
 
 def stream_film_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current-film table kept by merging each micro-batch of the feed."""
     work = scratch_path(spark, "stream_film_upsert")
     feeds.run_available(feeds.film_upsert_stream(_feed_stream(spark, root), f"{work}/table", f"{work}/checkpoint"))
     return feeds.read_upserted(spark, f"{work}/table")
 
 
 def landing_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Feed volume, late rows and files per six-hour landing window, from a stream."""
     work = scratch_path(spark, "landing_windows")
     feeds.run_available(feeds.landing_windows_stream(_feed_stream(spark, root), f"{work}/partials", f"{work}/checkpoint"))
     return feeds.read_landing_windows(spark, f"{work}/partials")
 
 
 def watermarked_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily reported revenue per genre, each day closed after a lateness allowance."""
     work = scratch_path(spark, "daily_revenue")
     feeds.run_available(feeds.daily_revenue_stream(_feed_stream(spark, root), f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 
 
 def stream_land_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files copied and recorded once each by a stream; returns the manifests."""
     work = scratch_path(spark, "stream_land_files")
     files = feeds.file_stream(spark, root, feeds.LANDING_FILES_SCHEMA, name_glob="landing_files.parquet")
     feeds.run_available(feeds.land_files_stream(files, f"{work}/landing", f"{work}/checkpoint"))
@@ -391,8 +446,10 @@ def stream_land_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sustained_run_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Opening class predicted from pre-release fields for every film, with held-out accuracy."""
     return classifier.sustained_run_predictions(_latest(spark, root))
 
 
 def film_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Report signatures grouped into films across title variants, year errors and missing directors."""
     return identity.film_identity(read_film_feed(spark, root), read_rating_feed(spark, root))

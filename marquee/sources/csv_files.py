@@ -20,6 +20,7 @@ from marquee.sources.tables import FILM_COLUMNS
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, schema=None) -> DataFrame:
+    """Spark's CSV scan of files sharing one header (see the module notes)."""
     reader = (
         spark.read.option("header", True)
         .option("multiLine", True)

@@ -51,6 +51,7 @@ def line_count(content) -> F.Column:
 
 
 def zone_paths(landing_root: str, source: str) -> tuple[str, str]:
+    """Folders of a source's landed copies and of its manifest."""
     base = f"{landing_root.rstrip('/')}/{source}"
     return f"{base}/files", f"{base}/manifest"
 
@@ -113,6 +114,7 @@ def land_files(landing_files: DataFrame, source: str, landing_root: str, replace
 
 
 def read_manifest(spark, manifest_folder: str) -> DataFrame:
+    """Manifest entries written under a folder."""
     return spark.read.schema(MANIFEST_SCHEMA).json(manifest_folder)
 
 

@@ -42,6 +42,7 @@ RATINGS_COLUMNS = ["title", "rating", "year", "category"]
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a landed table in a source folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -59,6 +60,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_source(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
+    """A landed table, optionally only some columns, spread over the cores when small."""
     df = spark.read.parquet(table_path(root, name))
     return spread(df.select(*columns) if columns else df)
 

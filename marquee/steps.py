@@ -226,36 +226,43 @@ def top_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decade_label_step(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean film's release decade label ('1999' -> '1990s')."""
     films = _films(spark, root)
     return films.select("title", "release_year", decade_label("release_year").alias("release_decade"))
 
 
 def roi_step(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean film's return on investment (NULL without a positive budget)."""
     films = _films(spark, root)
     return films.select("title", "global_box_office", "production_budget", roi("global_box_office", "production_budget").alias("roi"))
 
 
 def release_month_step(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean film's release month read from its release date text."""
     films = _films(spark, root)
     return films.select("title", "release_date", release_month("release_date").alias("release_month"))
 
 
 def season_label_step(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean film's southern-hemisphere season from its release month."""
     films = _films(spark, root).withColumn("release_month", release_month("release_date"))
     return films.select("title", "release_date", "release_month", season_label("release_month").alias("temporada"))
 
 
 def weighted_score_step(spark: SparkSession, root: str) -> DataFrame:
+    """Each director's mean revenue weighted by ln(1 + films)."""
     ranking = kpis.director_ranking(_films(spark, root))
     return ranking.select("director", "peliculas", "revenue_promedio", weighted_score("revenue_promedio", "peliculas").alias("score_ponderado"))
 
 
 def opening_ratio_step(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean film's opening-day share of US revenue."""
     films = _films(spark, root)
     return films.select("title", "opening_day_sales", "us_box_office", opening_ratio("opening_day_sales", "us_box_office").alias("ratio_arranque"))
 
 
 def opening_class_step(spark: SparkSession, root: str) -> DataFrame:
+    """Each opening ratio's class under the inclusive bounds."""
     films = _films(spark, root).where((F.col("opening_day_sales") > 0) & (F.col("us_box_office") > 0))
     rated = films.withColumn("ratio_arranque", opening_ratio("opening_day_sales", "us_box_office"))
     return rated.select("title", "ratio_arranque", opening_class("ratio_arranque").alias("tipo_arranque"))

@@ -149,6 +149,7 @@ def _committed_versions(spark: SparkSession, table: str) -> set[int]:
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
+    """The current-film table as of the last merged micro-batch."""
     versions = _committed_versions(spark, table)
     if not versions:
         return spark.createDataFrame([], LATEST_SCHEMA)
@@ -229,6 +230,7 @@ def land_files_stream(files: DataFrame, landing_root: str, checkpoint: str, trig
 
 
 def read_stream_manifests(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Manifest entries written by the landing stream, both sources."""
     parts = []
     for source in ("films", "ratings"):
         _, manifest_folder = zone_paths(landing_root, source)
