@@ -311,36 +311,47 @@ def merge_latest(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     return latest_per_key(combined, ["title_key", "release_year"], LATEST_ORDER).select(*LATEST_COLUMNS)
 
 
-def upsert_film_files(spark: SparkSession, feed: DataFrame, table: str, files_per_merge: int = 0) -> int:
+def _landing_micros(column: str = "landed_at"):
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{column}`)")
+
+
+def upsert_film_files(spark: SparkSession, feed: DataFrame, table: str, merges: int = 1) -> int:
     """Merge landed film files, in landing order, into a keyed film table.
 
     The table is stored as versions ``v=<n>``; each merge writes a new
-    version from the previous one plus the merged files' rows, then records
-    the merged file names in ``_merged/v=<n>``. Files already recorded are
-    skipped, so replaying a file changes nothing, and a stopped run resumes
-    from the first unmerged file. ``files_per_merge`` groups consecutive
-    files into one merge (0: all pending files at once); because the merge
-    is order-free the result equals merging one file at a time.
-    Returns the last version number.
+    version from the previous one plus the merged files' latest rows, then
+    records the merged file names in ``_merged/v=<n>``. Files already
+    recorded are skipped (an anti-join, never a list on the driver), so
+    replaying a file changes nothing, and a stopped run resumes from the
+    first unmerged file. Pending files are merged in ``merges`` groups cut
+    at landing-time quantiles (all lines of a file share one landing time,
+    so a file is never split); because the merge is order-free the result
+    equals merging one file at a time. Returns the last version number.
     """
     version, merged = _upsert_state(spark, table)
-    pending = feed.select("source_file", "landed_at").distinct()
-    if merged is not None:
-        pending = pending.join(merged, "source_file", "left_anti")
-    order = pending.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    files = [r["source_file"] for r in order.orderBy("landed_at", "source_file").collect()]
-    if not files:
+    pending = feed if merged is None else feed.join(merged, "source_file", "left_anti")
+    pending = pending.withColumn("__landed", _landing_micros())
+    probs = [i / merges for i in range(1, merges)]
+    summary = pending.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("__landed").alias("last"),
+        *([F.percentile_approx("__landed", probs, 10000).alias("cuts")] if probs else []),
+    ).first()
+    if not summary["n"]:
         return version
-    step = files_per_merge or len(files)
-    for start in range(0, len(files), step):
-        batch = files[start : start + step]
-        batch_df = spark.createDataFrame([(f,) for f in batch], "source_file string")
-        rows = latest_film_figures(feed.join(batch_df, "source_file"))
+    cuts = sorted(set((summary["cuts"] if probs else []) + [summary["last"]]))
+    lower = None
+    for cut in cuts:
+        window = F.col("__landed") <= F.lit(cut)
+        if lower is not None:
+            window = window & (F.col("__landed") > F.lit(lower))
+        batch = pending.where(window).drop("__landed")
         current = spark.read.parquet(f"{table}/v={version}") if version > 0 else None
-        merged_table = merge_latest(current, rows)
+        merged_table = merge_latest(current, latest_film_figures(batch))
         version += 1
         merged_table.write.mode("overwrite").parquet(f"{table}/v={version}")
-        batch_df.write.mode("overwrite").parquet(f"{table}/_merged/v={version}")
+        batch.select("source_file").distinct().write.mode("overwrite").parquet(f"{table}/_merged/v={version}")
+        lower = cut
     return version
 
 

@@ -377,11 +377,9 @@ def incremental_clean_films(spark: SparkSession, root: str, runs: int = 3) -> Da
 
 
 def upsert_film_table(spark: SparkSession, root: str, merges: int = 4) -> DataFrame:
-    """Merges the feed's files in landing order (grouped into ``merges``)."""
-    feed = read_film_feed(spark, root)
+    """Merges the feed's files in landing order (in ``merges`` groups); returns the stored table."""
     table = scratch_path(spark, "current_films")
-    files = feed.select("source_file").distinct().count()
-    jobs.upsert_film_files(spark, feed, table, files_per_merge=max(1, -(-files // merges)))
+    jobs.upsert_film_files(spark, read_film_feed(spark, root), table, merges=merges)
     return jobs.read_upsert_table(spark, table)
 
 

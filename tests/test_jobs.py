@@ -82,11 +82,11 @@ def test_incremental_run_stopped_before_commit_is_redone(spark):
 def test_upsert_equals_latest_and_replay_is_harmless(spark):
     feed = _small_feed(spark)
     table = os.path.join(fresh_dir(), "current")
-    jobs.upsert_film_files(spark, feed, table, files_per_merge=1)
+    jobs.upsert_film_files(spark, feed, table, merges=3)
     want = latest_film_figures(feed).collect()
     assert_same_rows(jobs.read_upsert_table(spark, table).collect(), want)
     before = jobs._upsert_state(spark, table)[0]
-    assert jobs.upsert_film_files(spark, feed, table, files_per_merge=1) == before
+    assert jobs.upsert_film_files(spark, feed, table, merges=3) == before
     late = feed.where(F.col("source_file") == "f3.csv")
     got = {r.title_key: r.global_box_office for r in jobs.read_upsert_table(spark, table).collect()}
     assert got["a"] == 900.0  # the late f3 report never overwrites newer figures
