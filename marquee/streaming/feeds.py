@@ -129,10 +129,9 @@ def film_upsert_stream(feed: DataFrame, table: str, checkpoint: str, trigger: di
     spark = feed.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        done = _committed_versions(spark, table)
-        if batch_id in done:
+        already, previous = _version_state(spark, table, batch_id)
+        if already:
             return
-        previous = max((v for v in done if v < batch_id), default=None)
         current = spark.read.parquet(f"{table}/v={previous}") if previous is not None else None
         merged = merge_latest(current, latest_film_figures(batch))
         merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
@@ -142,18 +141,27 @@ def film_upsert_stream(feed: DataFrame, table: str, checkpoint: str, trigger: di
     return _start(writer, trigger)
 
 
-def _committed_versions(spark: SparkSession, table: str) -> set[int]:
+def _version_state(spark: SparkSession, table: str, batch_id: int | None = None):
+    """Whether ``batch_id`` is merged already, and the last version before it.
+
+    Two scalars from one aggregate over the commit markers; the list of
+    versions itself never comes to the driver.
+    """
     if not path_exists(spark, f"{table}/_committed"):
-        return set()
-    return {int(r["v"]) for r in spark.read.parquet(f"{table}/_committed").select("v").collect()}
+        return False, None
+    v = F.col("v")
+    before = v if batch_id is None else F.when(v < batch_id, v)
+    merged = F.lit(0) if batch_id is None else F.count_if(v == batch_id)
+    count, last = spark.read.parquet(f"{table}/_committed").agg(merged, F.max(before)).first()
+    return bool(count), (int(last) if last is not None else None)
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
     """The current-film table as of the last merged micro-batch."""
-    versions = _committed_versions(spark, table)
-    if not versions:
+    _, last = _version_state(spark, table)
+    if last is None:
         return spark.createDataFrame([], LATEST_SCHEMA)
-    return spark.read.parquet(f"{table}/v={max(versions)}").select(*LATEST_COLUMNS)
+    return spark.read.parquet(f"{table}/v={last}").select(*LATEST_COLUMNS)
 
 
 def landing_windows_stream(
