@@ -44,15 +44,24 @@ def out_of_order_reports(feed: DataFrame) -> DataFrame:
     """Rows that landed after a newer report of the same film had landed.
 
     Per film and landing time the newest ``reported_at`` is taken first (one
-    row per film per landing), then a running maximum over earlier landings
-    gives ``newer_reported_at``; the window sees one row per landing of a
-    film, not one per report.
+    row per film per landing). ``newer_reported_at`` of a landing is the
+    running maximum over the film's earlier landings, split by landing day
+    so that no window holds all landings of a film: a window within
+    (film, day) covers the same day, and the maximum of earlier days comes
+    from a per-(film, day) summary chained over at most one row per day.
     """
     rows = keyed_film_rows(feed, keep=("reported_at", "landed_at", "source_file"))
     per_landing = rows.groupBy(*FILM_KEY, "landed_at").agg(F.max("reported_at").alias("__newest"))
-    earlier = Window.partitionBy(*FILM_KEY).orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    per_landing = per_landing.withColumn("newer_reported_at", F.max("__newest").over(earlier)).drop("__newest")
-    joined = rows.join(per_landing, [*FILM_KEY, "landed_at"])
+    per_landing = per_landing.withColumn("__day", F.to_date("landed_at"))
+    same_day = Window.partitionBy(*FILM_KEY, "__day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    per_landing = per_landing.withColumn("__same_day", F.max("__newest").over(same_day))
+    days = per_landing.groupBy(*FILM_KEY, "__day").agg(F.max("__newest").alias("__day_newest"))
+    earlier_days = Window.partitionBy(*FILM_KEY).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("__before", F.max("__day_newest").over(earlier_days)).drop("__day_newest")
+    newer = per_landing.join(days, [*FILM_KEY, "__day"]).select(
+        *FILM_KEY, "landed_at", F.greatest("__same_day", "__before").alias("newer_reported_at")
+    )
+    joined = rows.join(newer, [*FILM_KEY, "landed_at"])
     late = joined.where(F.col("newer_reported_at") > F.col("reported_at"))
     return late.select(
         "source_file", "landed_at", "reported_at", "title_key", "release_year", "global_box_office", "newer_reported_at"
