@@ -209,24 +209,32 @@ def _quarantine(rows: DataFrame, value_columns, reason_of_kept) -> DataFrame:
     """Rows a dedup-then-filter cleaning removes, each with its reason.
 
     Rows are first counted per (values as landed, source_file, landed_at),
-    so identical copies collapse map-side and a hot group never reaches one
-    task as raw rows. Within each group of rows equal in cleaning (blanks
-    as NULL) one copy is kept, the one with the smallest origin; every other
-    copy is a 'duplicate'. The kept copy is quarantined only when
-    ``reason_of_kept`` gives it a reason.
+    so identical copies collapse map-side. Within each group of rows equal
+    in cleaning (blanks as NULL) one copy is kept: the smallest (values,
+    origin), found with a map-side combined ``min(struct)`` per group and
+    joined back, so no task holds a whole group. Every other copy is a
+    'duplicate'; the kept copy is quarantined only when ``reason_of_kept``
+    gives it a reason.
     """
     origin = ["source_file", "landed_at"]
+    keys = [f"__k_{c}" for c in value_columns]
     counted = rows.groupBy(*value_columns, *origin).agg(F.count(F.lit(1)).alias("copies"))
-    first = Window.partitionBy(*[blank_to_null(c) for c in value_columns]).orderBy(*value_columns, *origin)
-    ranked = counted.withColumn("is_kept_origin", F.row_number().over(first) == 1)
+    counted = counted.withColumns({k: blank_to_null(c) for k, c in zip(keys, value_columns)})
+    identity = F.struct(*[F.col(c) for c in value_columns], *[F.col(c) for c in origin])
+    first = counted.groupBy(*keys).agg(F.min(identity).alias("__first"))
+    cond = [counted[k].eqNullSafe(first[k]) for k in keys]
+    flagged = counted.join(first, cond).select(
+        *[counted[c] for c in [*value_columns, *origin, "copies"]],
+        identity.eqNullSafe(first["__first"]).alias("is_kept_origin"),
+    )
     dup_copies = F.col("copies") - F.when(F.col("is_kept_origin"), 1).otherwise(0)
     cols = [*value_columns, *origin, "reason"]
     dups = (
-        ranked.where(dup_copies > 0)
+        flagged.where(dup_copies > 0)
         .select("*", F.explode(F.sequence(F.lit(1), dup_copies)).alias("copy"))
         .withColumn("reason", F.lit("duplicate"))
     )
-    kept = ranked.where("is_kept_origin").withColumn("reason", reason_of_kept)
+    kept = flagged.where("is_kept_origin").withColumn("reason", reason_of_kept)
     kept = kept.where(F.col("reason").isNotNull())
     return dups.select(*cols).unionByName(kept.select(*cols))
 

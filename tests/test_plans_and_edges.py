@@ -107,3 +107,23 @@ def test_ratings_reports_without_ratings_source(spark):
     assert queries.latest_ratings(spark, root).count() == 0
     rows = queries.films_with_ratings(spark, root).collect()
     assert len(rows) == 2 and all(r.ratings_count == 0 and r.rating_mean is None for r in rows)
+
+
+def test_quarantine_reasons_match_brute_force(spark):
+    from collections import Counter
+
+    from marquee.operators.cleaning import quarantine_film_rows
+
+    # Made-up feed rows: exact copies, copies differing only as '' versus
+    # NULL, and rows failing each later rule.
+    values = [
+        film("A"), film("A"), film("A", director=""), film("A", director=None),
+        film(None), film(""), film("B", genre=""), film("C", year="TBD"), film("C", year="TBD"),
+        film("D"),
+    ]
+    feed = feed_df(spark, feed_rows(values[:5], "f1.csv") + feed_rows(values[5:], "f2.csv") + feed_rows([film("A")], "f3.csv"))
+    got = Counter(r.reason for r in quarantine_film_rows(feed).collect())
+    # Groups after blanks become NULL: A (3 rows), A with no director (2),
+    # no title (2), B no genre (1), C bad year (2), D (1), A again from f3.
+    assert got == Counter({"duplicate": 5, "missing_title": 1, "missing_genre": 1, "bad_year": 1})
+    assert sum(got.values()) + clean_films(feed).count() == feed.count()
