@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -66,3 +66,20 @@ def has_shuffles(df) -> bool:
         if node.startswith(SHUFFLING_NODES):
             return True
     return False
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's result to a fresh folder on shared storage and read it back.
+
+    Unlike ``checkpoint()`` this keeps the rows compressed by column, and the
+    shuffle files behind them are freed as soon as they are written.
+    """
+    spark = df.sparkSession
+    path, setting = scratch_path(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
