@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import words
-from marquee.session import checkpoint_root
+from marquee.session import written
 
 WINDOW_WORDS = 20
 
@@ -112,12 +112,14 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     anchors = _mapped(docs, send_anchors, "anchor long, doc long, place int")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    places = written(places, "shared-anchors")
     near = docs.join(places, F.col("doc_id").eqNullSafe(F.col("doc"))).select("doc_id", "text", "places")
-    windows = _mapped(near, send_windows, "window long, doc long, place int").checkpoint()
+    windows = written(_mapped(near, send_windows, "window long, doc long, place int"), "shared-windows")
     order = F.struct(F.col("doc").isNotNull(), F.col("doc"))
     first = windows.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = windows.join(first.hint("shuffle_hash"), "window").where(order > F.col("first"))
-    return later.groupBy("doc").agg(F.collect_set("place").alias("starts")).withColumnRenamed("doc", "repeat_id")
+    starts = later.groupBy("doc").agg(F.collect_set("place").alias("starts"))
+    return written(starts.withColumnRenamed("doc", "repeat_id"), "repeated-windows")
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -126,7 +128,6 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     Returns doc_id, n_words, n_removed, kept_sha256 and kept, the words that
     stay joined by single spaces.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
 
     def cut(batch: pa.RecordBatch, w: words.Words) -> pa.RecordBatch:
