@@ -26,8 +26,11 @@ CELLS_PER_BLOCK = 64
 
 
 def normalised(text: Column) -> Column:
-    """Text with every run of ASCII white space replaced by one space."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    """Text with every run of ASCII white space replaced by one space.
+
+    The pattern leaves single spaces alone, which most runs are.
+    """
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++", " ")
 
 
 def _repeated_cells(digests: DataFrame, blocks: int) -> Column:
