@@ -45,14 +45,17 @@ CURATED_PATHS = {
     "film_opening": "kpi_arranque/arranque_por_pelicula",
     "genre_opening": "kpi_arranque/arranque_por_genero",
 }
+REVENUE_TIES = [c for c in kpis.FILM_REVENUE_COLUMNS if c != "global_box_office"]
+OPENING_TIES = [c for c in kpis.FILM_OPENING_COLUMNS if c != "ratio_arranque"]
 # Sort order each curated table is written in (readers must not rely on it).
+# Further columns break ties, so that rows with one frequent value spread over files.
 CURATED_ORDER = {
-    "film_revenue": [("global_box_office", "desc")],
-    "genre_roi": [("roi_promedio", "desc")],
-    "season_sales": [("revenue_total", "desc")],
-    "top_films": [("global_box_office", "desc")],
-    "director_ranking": [("score_ponderado", "desc")],
-    "film_opening": [("ratio_arranque", "desc")],
+    "film_revenue": [("global_box_office", "desc"), *((c, "asc") for c in REVENUE_TIES)],
+    "genre_roi": [("roi_promedio", "desc"), ("genre", "asc")],
+    "season_sales": [("revenue_total", "desc"), ("temporada", "asc")],
+    "top_films": [("global_box_office", "desc"), ("title", "asc"), ("genre", "asc"), ("release_year", "asc")],
+    "director_ranking": [("score_ponderado", "desc"), ("director", "asc")],
+    "film_opening": [("ratio_arranque", "desc"), *((c, "asc") for c in OPENING_TIES)],
     "genre_opening": [("genre", "asc"), ("tipo_arranque", "asc")],
 }
 
@@ -137,12 +140,10 @@ def write_curated(films: DataFrame, lake: Lake, name: str) -> int:
 
 
 def roi_report(films: DataFrame, lake: Lake) -> dict[str, int]:
-    """Write the per-film revenue table and the per-genre ROI table."""
-    revenue = kpis.with_roi(films)
-    return {
-        "film_revenue": write_table(revenue.select(*kpis.FILM_REVENUE_COLUMNS), lake.curated("film_revenue"), CURATED_ORDER["film_revenue"]),
-        "genre_roi": write_table(kpis.genre_roi(revenue), lake.curated("genre_roi"), CURATED_ORDER["genre_roi"]),
-    }
+    """Write the per-film revenue table and, from it, the per-genre ROI table."""
+    rows = write_curated(films, lake, "film_revenue")
+    genres = kpis.genre_roi(read_curated(films.sparkSession, lake, "film_revenue"))
+    return {"film_revenue": rows, "genre_roi": write_table(genres, lake.curated("genre_roi"), CURATED_ORDER["genre_roi"])}
 
 
 def season_report(films: DataFrame, lake: Lake) -> dict[str, int]:
@@ -201,6 +202,8 @@ def refresh_zones(spark: SparkSession, source_root: str, lake_root: str, paralle
 
     def land(source: str) -> tuple[int, bool]:
         manifest, skipped = land_files(landing, source, lake.landing)
+        if skipped and source == "films":
+            raise FileNotFoundError("no landed film files; a refresh needs them")
         return (0 if skipped else manifest.count()), skipped
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:

@@ -18,7 +18,13 @@ from marquee.plans import classifier, history, identity, jobs, kpis, latest, qua
 from marquee.session import scratch_path
 from marquee.sources import landed_csv
 from marquee.sources.landing import land_files
-from marquee.sources.tables import read_film_feed, read_landing_files, read_rating_feed, read_rating_feed_or_empty
+from marquee.sources.tables import (
+    read_film_feed,
+    read_landing_files,
+    read_rating_feed,
+    read_rating_feed_or_empty,
+    table_path,
+)
 from marquee.streaming import feeds
 
 
@@ -174,20 +180,22 @@ def year_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Row-count cross-checks between the curated tables and the clean table."""
+    """Row-count cross-checks between the curated tables and the clean table, all as written."""
     feed = read_film_feed(spark, root)
-    films = cleaning.clean_films(feed)
-    revenue = kpis.with_roi(films)
-    opening = kpis.with_opening(films)
+    lake = _scratch_lake(spark)
+    jobs.clean_films_job(spark, feed, lake)
+    films = spark.read.parquet(lake.raw_films)
+    for report in (jobs.roi_report, jobs.season_report, jobs.director_report, jobs.opening_report):
+        report(films, lake)
     return quality.kpi_reconciliation(
         films=films,
-        revenue=revenue,
-        genre_roi=revenue.groupBy("genre").count().withColumnRenamed("count", "peliculas"),
-        seasons=kpis.season_sales(films),
-        opening=opening,
-        genre_opening=kpis.genre_opening(opening),
+        revenue=jobs.read_curated(spark, lake, "film_revenue"),
+        genre_roi=jobs.read_curated(spark, lake, "genre_roi"),
+        seasons=jobs.read_curated(spark, lake, "season_sales"),
+        opening=jobs.read_curated(spark, lake, "film_opening"),
+        genre_opening=jobs.read_curated(spark, lake, "genre_opening"),
         audit=cleaning.film_cleaning_audit(feed),
-        directors=kpis.director_ranking(films),
+        directors=jobs.read_curated(spark, lake, "director_ranking"),
     )
 
 
@@ -387,7 +395,7 @@ def upsert_film_table(spark: SparkSession, root: str, merges: int = 4) -> DataFr
 
 
 def _feed_stream(spark: SparkSession, root: str):
-    return feeds.file_stream(spark, root, feeds.FILM_FEED_SCHEMA, name_glob="film_feed.parquet")
+    return feeds.table_stream(spark, table_path(root, "film_feed"), feeds.FILM_FEED_SCHEMA)
 
 
 def stream_clean_films(spark: SparkSession, root: str) -> DataFrame:
@@ -435,7 +443,7 @@ def watermarked_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def stream_land_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files copied and recorded once each by a stream; returns the manifests."""
     work = scratch_path(spark, "stream_land_files")
-    files = feeds.file_stream(spark, root, feeds.LANDING_FILES_SCHEMA, name_glob="landing_files.parquet")
+    files = feeds.table_stream(spark, table_path(root, "landing_files"), feeds.LANDING_FILES_SCHEMA)
     feeds.run_available(feeds.land_files_stream(files, f"{work}/landing", f"{work}/checkpoint"))
     return feeds.read_stream_manifests(spark, f"{work}/landing")
 

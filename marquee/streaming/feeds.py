@@ -52,16 +52,22 @@ LANDING_FILES_SCHEMA = (
 )
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType | str, name_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (oldest first)."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, table: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of a whole table, be it one Parquet file or a folder of part files.
+
+    A stream's plain path must be a folder; a pattern also takes a file.
+    """
+    return file_stream(spark, f"{table[:-1]}[{table[-1]}]", schema, max_files_per_trigger)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a stream started with an ``availableNow`` trigger."""
     query.awaitTermination()
