@@ -41,8 +41,8 @@ def nfc(s: pd.Series) -> pd.Series:
 
 
 def title_key(c: Column | str) -> Column:
-    """NFC, trimmed of spaces, lower-cased: the key that groups spellings."""
-    return F.lower(F.trim(nfc(_col(c))))
+    """NFC, trimmed of white space, lower-cased: the key that groups spellings."""
+    return F.lower(F.btrim(nfc(_col(c)), F.lit(" \t\n\x0b\f\r")))
 
 
 @pandas_udf(StringType())

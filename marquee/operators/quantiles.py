@@ -7,19 +7,17 @@ exact median here is a distributed rank selection instead:
 * per group, the wanted 1-based ranks ``k`` (two middle ranks for a median);
 * each rank is tracked as a value range ``[lo, hi]`` holding ``cnt`` values
   of the group, ``base`` of the group's values lying below ``lo``;
-* while a range holds more than ``collect_limit`` distinct-valued rows, its
-  values are counted per bucket of a monotone bucket function (first the
-  sign and binary exponent, then 65,536 equal slices of the range); a
-  running count over the buckets, at most a few thousand per range, finds
-  the bucket that holds rank ``k``. Each round shrinks the range by about
-  2^16, so five rounds reach a single double;
-* ranges with at most ``collect_limit`` values are sorted in one task and
-  indexed directly.
+* while a range holds more than one distinct value, its values are counted
+  per bucket of a monotone bucket function (first the sign and binary
+  exponent, then 65,536 equal slices of the range); a running count over the
+  buckets finds the one that holds rank ``k``. The smallest and the largest
+  value of a range never share a slice, so every round shrinks every range,
+  by about 2^16.
 
 Every round is one scan with a map-side combined aggregate, the per-round
-range table is tiny and checkpointed, and no task ever holds more than
-``collect_limit`` values of a group. Value order is Spark's: NULLs are
-ignored, NaN sorts above +Infinity and -0.0 equals 0.0.
+range table is tiny and checkpointed, and no task ever holds the values of a
+group. Value order is Spark's: NULLs are ignored, NaN sorts above +Infinity
+and -0.0 equals 0.0.
 """
 
 from __future__ import annotations
@@ -32,12 +30,6 @@ from pyspark.sql import functions as F
 from marquee.session import checkpoint_root, has_shuffles
 
 SLICES = 65536
-COLLECT_LIMIT = 50_000
-MAX_ROUNDS = 80
-# Range tables are broadcast to the scans of the values when the state table
-# (two rows per group at most, counted each round) is at most this long;
-# larger ones are joined by shuffle.
-BROADCAST_RANGES = 200_000
 
 
 def _join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
@@ -66,7 +58,7 @@ def _slice_bucket(v: Column, lo: Column, hi: Column) -> Column:
     return F.floor((v - lo) / (hi - lo) * F.lit(float(SLICES))).cast("long")
 
 
-def select_ranks(values: DataFrame, keys, value: str, targets: DataFrame, collect_limit: int = COLLECT_LIMIT) -> DataFrame:
+def select_ranks(values: DataFrame, keys, value: str, targets: DataFrame) -> DataFrame:
     """Exact k-th smallest ``value`` per group for each target rank ``k``.
 
     ``values`` holds the key columns and ``value`` (NULLs are ignored);
@@ -81,21 +73,14 @@ def select_ranks(values: DataFrame, keys, value: str, targets: DataFrame, collec
         F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi")
     )
     state = _join(targets.select(*keys, "k"), bounds, keys).withColumn("base", F.lit(0).cast("long")).checkpoint()
-    is_open = (F.col("lo") != F.col("hi")) & (F.col("cnt") > collect_limit)
+    is_open = F.col("lo") != F.col("hi")
     rounds = 0
-    while True:
-        # One small aggregate: are ranges still open, and how big is the table.
-        open_count, rows = state.agg(F.count_if(is_open), F.count(F.lit(1))).first()
-        if not open_count:
-            break
+    while not state.where(is_open).isEmpty():
         rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("rank selection did not converge")
         open_ranges = state.where(is_open)
         settled = state.where(~is_open)
         ranges = open_ranges.select(*keys, "lo", "hi").distinct()
-        side = F.broadcast(ranges) if rows <= BROADCAST_RANGES else ranges
-        inside = _join(vals, side, keys).where(F.col("v").between(F.col("lo"), F.col("hi")))
+        inside = _join(vals, ranges, keys).where(F.col("v").between(F.col("lo"), F.col("hi")))
         bucket = _exponent_bucket(F.col("v")) if rounds == 1 else _slice_bucket(F.col("v"), F.col("lo"), F.col("hi"))
         rkeys = [*keys, "lo", "hi"]
         hist = inside.withColumn("b", bucket).groupBy(*rkeys, "b").agg(
@@ -114,19 +99,10 @@ def select_ranks(values: DataFrame, keys, value: str, targets: DataFrame, collec
             below.alias("base"),
         )
         state = settled.select(*keys, "k", "cnt", "lo", "hi", "base").unionByName(step).checkpoint()
-    single = state.where(F.col("lo") == F.col("hi")).select(*keys, "k", F.col("lo").alias("value"))
-    small = state.where(F.col("lo") != F.col("hi"))
-    ranges = small.select(*keys, "lo", "hi").distinct()
-    side = F.broadcast(ranges) if rows <= BROADCAST_RANGES else ranges
-    inside = _join(vals, side, keys).where(F.col("v").between(F.col("lo"), F.col("hi")))
-    sorted_vals = inside.groupBy(*keys, "lo", "hi").agg(F.sort_array(F.collect_list("v")).alias("vs"))
-    picked = _join(small, sorted_vals, [*keys, "lo", "hi"]).select(
-        *keys, "k", F.element_at("vs", (F.col("k") - F.col("base")).cast("int")).alias("value")
-    )
-    return single.unionByName(picked)
+    return state.select(*keys, "k", F.col("lo").alias("value"))
 
 
-def exact_median(df: DataFrame, keys, value: str, collect_limit: int = COLLECT_LIMIT) -> DataFrame:
+def exact_median(df: DataFrame, keys, value: str) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values for an even count. Groups whose values are all
     NULL get no row. Returns keys and ``median``.
@@ -143,7 +119,7 @@ def exact_median(df: DataFrame, keys, value: str, collect_limit: int = COLLECT_L
         *keys,
         F.explode(F.array_distinct(F.array(((F.col("n") + 1) / 2).cast("long"), (F.col("n") / 2).cast("long") + 1))).alias("k"),
     )
-    ranked = select_ranks(df, keys, value, targets, collect_limit)
+    ranked = select_ranks(df, keys, value, targets)
     lower = ranked.groupBy(*keys).agg(F.min_by("value", "k").alias("a"), F.max_by("value", "k").alias("b"))
     return lower.select(
         *keys, F.when(F.col("a") == F.col("b"), F.col("a")).otherwise((F.col("a") + F.col("b")) / 2).alias("median")

@@ -8,6 +8,9 @@ director). Signatures are linked when they share a block:
   release year (spelling variants beyond case, padding and Unicode form);
 * the same title key and director (a wrong release year on some reports).
 
+Placeholder titles (``NA``, ``unknown`` and the like) and titles without a
+letter or digit say nothing about the film, so those reports are not linked.
+
 Links are followed to closure with connected components; every signature
 gets the id of its film (the smallest signature id in its component), and
 ratings rows whose title key and year equal a signature's are counted on
@@ -26,6 +29,10 @@ from marquee.operators.cleaning import typed_film_rows, typed_rating_rows
 from marquee.operators.components import connected_components
 
 
+PLACEHOLDER_TITLES = ("", "na", "nan", "tbd", "unknown", "null", "none")
+"""Loose titles that stand for a missing title."""
+
+
 def report_signatures(feed: DataFrame) -> DataFrame:
     """Distinct (title key, year, director) of typed reports, with counts."""
     rows = typed_film_rows(feed, keep=())
@@ -48,7 +55,9 @@ def film_identity(feed: DataFrame, ratings_feed: DataFrame | None = None) -> Dat
         F.concat_ws("\u0001", F.lit("l"), "loose_title", F.col("release_year").cast("string")),
         F.when(F.col("director").isNotNull(), F.concat_ws("\u0001", F.lit("d"), "title_key", "director")),
     ]
-    memberships = sigs.select("signature_id", F.explode(F.array(*blocks)).alias("block")).where(F.col("block").isNotNull())
+    named = ~F.coalesce("loose_title", F.lit("")).isin(*PLACEHOLDER_TITLES)
+    own = F.array(F.concat(F.lit("s"), F.col("signature_id").cast("string")))
+    memberships = sigs.select("signature_id", F.explode(F.when(named, F.array(*blocks)).otherwise(own)).alias("block")).where(F.col("block").isNotNull())
     components = connected_components(memberships, "signature_id", "block")
     films = sigs.join(components, "signature_id")
     film_sizes = films.groupBy("component").agg(

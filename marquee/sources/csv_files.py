@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import normalize_headers
+from marquee.sources.landed_csv import csv_records, normalised_names
 from marquee.sources.landing import land_files
 from marquee.sources.tables import FILM_COLUMNS
 
@@ -45,13 +46,14 @@ def landed_csv_scan(files: DataFrame, landing_root: str, columns=None) -> DataFr
     header line (a small set of spellings, collected to pick the groups),
     each group is landed in its own folder and read with that header, names
     are normalised, and the wanted columns are taken by name (NULL when a
-    group lacks one). Groups whose normalised names collide are skipped.
+    group lacks one). The header is the first record that is not blank, as for
+    the reader; files whose normalised names collide are left out.
     """
     columns = list(columns or FILM_COLUMNS)
     spark = files.sparkSession
-    text = F.regexp_replace("content", "^\ufeff", "")
-    header = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
-    keyed = files.withColumn("__header", header)
+    names = normalised_names(F.col("__header"))
+    keyed = files.withColumn("__header", F.get(csv_records(F.col("content")), F.lit(0)))
+    keyed = keyed.where(F.size(F.array_distinct(names)) == F.size(names))
     headers = [r["__header"] for r in keyed.select("__header").distinct().collect()]
     parts = []
     for i, h in enumerate(sorted(h for h in headers if h)):
@@ -59,10 +61,7 @@ def landed_csv_scan(files: DataFrame, landing_root: str, columns=None) -> DataFr
         land_files(keyed.where(F.col("__header") == h).drop("__header"), "films", group_root)
         df = read_csv(spark, f"{group_root}/films/files")
         df = df.toDF(*[c.replace("\ufeff", "") for c in df.columns])
-        try:
-            df = normalize_headers(df)
-        except ValueError:
-            continue
+        df = normalize_headers(df)
         names = df.columns[:-1]
         parts.append(df.select(*[(F.col(c) if c in names else F.lit(None).cast("string")).alias(c) for c in columns], "source_path"))
     if not parts:

@@ -15,8 +15,11 @@ last character, which in practice is a line feed for almost all of them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -93,6 +96,18 @@ def write_file_copies(files: DataFrame, folder: str, replace: bool = True) -> No
         else:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.text(folder)
+    rows.where(F.length("content") == 0).select("file_id").foreachPartition(partial(_write_empty_copies, folder))
+
+
+def _write_empty_copies(folder: str, files: Iterator[Row]) -> None:
+    """Zero-byte copies, which Spark's text writer cannot write; shared storage only."""
+    for file in files:
+        if ":" in folder:
+            system, path = fs.FileSystem.from_uri(folder)
+        else:
+            system, path = fs.LocalFileSystem(), folder
+        system.create_dir(f"{path}/file_id={file.file_id}", recursive=True)
+        system.open_output_stream(f"{path}/file_id={file.file_id}/part-empty.txt").close()
 
 
 def land_files(landing_files: DataFrame, source: str, landing_root: str, replace: bool = True):

@@ -46,23 +46,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the source has
-    fewer input splits than cores (a small table in one row group).
-
-    A large table already has many more splits than cores and is returned
-    as it is; the extra exchange only ever moves small inputs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_source(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
-    """A landed table, optionally only some columns, spread over the cores when small."""
+    """A landed table, optionally only some columns."""
     df = spark.read.parquet(table_path(root, name))
-    return spread(df.select(*columns) if columns else df)
+    return df.select(*columns) if columns else df
 
 
 def read_film_feed(spark: SparkSession, root: str, columns=None) -> DataFrame:

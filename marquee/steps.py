@@ -181,11 +181,7 @@ def row_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def group_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: films, total and mean global revenue."""
-    return _films(spark, root).groupBy("genre").agg(
-        F.count(F.lit(1)).alias("peliculas"),
-        F.sum("global_box_office").alias("revenue_total"),
-        F.avg("global_box_office").alias("revenue_promedio"),
-    )
+    return kpis.revenue_summary(_films(spark, root), "genre").select("genre", "peliculas", "revenue_total", "revenue_promedio")
 
 
 def group_median(spark: SparkSession, root: str) -> DataFrame:
@@ -199,8 +195,8 @@ def group_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def optional_measures(spark: SparkSession, root: str) -> DataFrame:
-    """The director ranking over films that carry ROI, so the ROI mean appears."""
-    return kpis.director_ranking(kpis.with_roi(_films(spark, root)))
+    """The director ranking over films with an ROI column, so its mean appears too."""
+    return kpis.director_ranking(_films(spark, root).withColumn("roi", roi("global_box_office", "production_budget")))
 
 
 # Sorts and limits -----------------------------------------------------------------
@@ -218,7 +214,7 @@ def sort_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def top_k(spark: SparkSession, root: str) -> DataFrame:
     """The five genres with the highest mean ROI (the ROI report's preview)."""
-    genres = kpis.genre_roi_approx(kpis.with_roi(_films(spark, root)))
+    genres = kpis.genre_roi(kpis.with_roi(_films(spark, root)))
     return first_k(genres, [F.col("roi_promedio").desc(), F.col("genre")], 5)
 
 

@@ -35,7 +35,7 @@ def test_exact_median_matches_brute_force(spark):
             rows.append((g, v))
     rows += [("nulls", None), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", collect_limit=50).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
     for g in groups:
         values = sorted(v for gg, v in rows if gg == g and v is not None)
         assert _close(got[g], statistics.median(values)), g
