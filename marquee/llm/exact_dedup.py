@@ -55,6 +55,7 @@ def duplicate_groups(docs: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
     tested = digests.withColumn("maybe", bitfilter.may_contain(repeated, _cell(F.col("text_sha256"), blocks), blocks))
     suspects = tested.where("maybe").drop("maybe")
     groups = suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = groups.checkpoint()  # the join can then split the rows of a very large group over tasks
     unique = tested.where("not maybe").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
     )

@@ -111,12 +111,14 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     anchors = _mapped(docs, send_anchors, "anchor long, doc long, place int")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = written(shared, "anchors")  # the join can then split the rows of a very common anchor over tasks
     places = anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc").agg(F.collect_set("place").alias("places"))
     places = written(places, "shared-anchors")
     near = docs.join(places, F.col("doc_id").eqNullSafe(F.col("doc"))).select("doc_id", "text", "places")
     windows = written(_mapped(near, send_windows, "window long, doc long, place int"), "shared-windows")
     order = F.struct(F.col("doc").isNotNull(), F.col("doc"))
     first = windows.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = written(first, "first-windows")
     later = windows.join(first.hint("shuffle_hash"), "window").where(order > F.col("first"))
     starts = later.groupBy("doc").agg(F.collect_set("place").alias("starts"))
     return written(starts.withColumnRenamed("doc", "repeat_id"), "repeated-windows")

@@ -29,6 +29,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_root
+
 FRAME_BYTES = 1 << 18
 """A frame is closed once its records reach this size."""
 
@@ -168,9 +170,11 @@ def read_record(entry: dict) -> dict:
 
 def _plan_records(pages: DataFrame, smallest_revisit: int) -> DataFrame:
     """Each page with its payload, its digest and which record it becomes."""
+    checkpoint_root(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     groups = hashed.groupBy("sha1").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1")
+    groups = groups.checkpoint()  # the join can then split the pages of a very large group over tasks
     size = F.octet_length("payload").cast("long")
     again = (size >= smallest_revisit) & (~F.col("page_id").eqNullSafe(F.col("last"))) & F.col("last").isNotNull()
     return hashed.join(groups, "sha1", "left").select(
