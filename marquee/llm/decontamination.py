@@ -160,7 +160,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
     )
     scanned = _scan(docs, _bit_table(prefixes), sizes, window).checkpoint()
     start = F.col("at") - F.col("place")
-    inside = F.slice("around", start - F.col("around_from") + 1, F.col("size"))
+    inside = F.slice("around", F.greatest(start - F.col("around_from") + 1, F.lit(1)), F.col("size"))
     matches = (
         scanned.where("at is not null").join(prefixes, "shingle")
         .where((start >= 0) & (start + F.col("size") <= F.col("n_words")))
