@@ -16,20 +16,34 @@ from tests.conftest import assert_same_rows
 from tests.helpers import LANDING_DDL, T0, feed_df, feed_rows, film
 
 
-def _landed_folder(spark, feed, parts):
-    """Writes the feed as one Parquet file per landing slice, oldest first."""
-    folder = tempfile.mkdtemp(prefix="run-")
-    spark = feed.sparkSession
+def _land(feed, folder, parts, which):
+    """Writes some of ``parts`` landing slices of the feed, one Parquet file each."""
     times = sorted({r.landed_at for r in feed.select("landed_at").distinct().collect()})
     # Slices are joined on the zone-less landing time, so no session time
     # zone takes part in matching them.
-    slices = spark.createDataFrame([(t, i % parts) for i, t in enumerate(times)], "landed_at timestamp_ntz, slice int")
+    slices = feed.sparkSession.createDataFrame([(t, i % parts) for i, t in enumerate(times)], "landed_at timestamp_ntz, slice int")
     tagged = feed.join(slices, "landed_at").select(*feed.columns, "slice")
-    for i in range(parts):
+    for i in which:
         tagged.where(F.col("slice") == i).drop("slice").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+
+
+def _landed_folder(spark, feed, parts):
+    folder = tempfile.mkdtemp(prefix="run-")
+    _land(feed, folder, parts, range(parts))
     return folder
 
 
+def _run_with_restart(spark, feed, start, read):
+    """What ``read`` gives after a first run and after a second one that finds more files."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    _land(feed, folder, 3, [0])
+    feeds.run_available(start(_stream_feed(spark, folder)))
+    first = read().collect()
+    _land(feed, folder, 3, [1, 2])
+    feeds.run_available(start(_stream_feed(spark, folder)))
+    return first, read().collect()
+
+
 def _stream_feed(spark, folder):
     return (
         spark.readStream.schema(feeds.FILM_FEED_SCHEMA)
@@ -53,36 +67,44 @@ def _feed(spark):
 
 
 def test_clean_films_stream_with_restart(spark):
-    feed = _feed(spark)
-    folder = _landed_folder(spark, feed, 3)
-    work = tempfile.mkdtemp(prefix="run-")
-    table, checkpoint = f"{work}/table", f"{work}/checkpoint"
-    first = feeds.clean_films_stream(_stream_feed(spark, folder), table, checkpoint, trigger={"once": True})
-    feeds.run_available(first)
-    feeds.run_available(feeds.clean_films_stream(_stream_feed(spark, folder), table, checkpoint))
-    assert_same_rows(spark.read.parquet(table).collect(), clean_films(feed).collect())
+    feed, work = _feed(spark), tempfile.mkdtemp(prefix="run-")
+    first, last = _run_with_restart(
+        spark,
+        feed,
+        lambda stream: feeds.clean_films_stream(stream, f"{work}/table", f"{work}/checkpoint"),
+        lambda: spark.read.parquet(f"{work}/table"),
+    )
+    assert 0 < len(first) < len(last)
+    assert_same_rows(last, clean_films(feed).collect())
 
 
 def test_aggregating_streams_equal_batch(spark):
-    feed = _feed(spark)
-    folder = _landed_folder(spark, feed, 4)
-    work = tempfile.mkdtemp(prefix="run-")
-    feeds.run_available(feeds.genre_totals_stream(_stream_feed(spark, folder), f"{work}/totals", f"{work}/cp1", trigger={"once": True}))
-    feeds.run_available(feeds.genre_totals_stream(_stream_feed(spark, folder), f"{work}/totals", f"{work}/cp1"))
+    feed, work = _feed(spark), tempfile.mkdtemp(prefix="run-")
+    first, last = _run_with_restart(
+        spark,
+        feed,
+        lambda stream: feeds.genre_totals_stream(stream, f"{work}/totals", f"{work}/cp1"),
+        lambda: spark.read.parquet(f"{work}/totals"),
+    )
     films = clean_films(feed)
     want = films.groupBy("genre").agg(F.count(F.lit(1)), F.sum("global_box_office"), F.sum("production_budget"))
-    assert_same_rows(spark.read.parquet(f"{work}/totals").collect(), want.collect())
+    assert first != last
+    assert_same_rows(last, want.collect())
+    folder = _landed_folder(spark, feed, 4)
     feeds.run_available(feeds.opening_classes_stream(_stream_feed(spark, folder), f"{work}/classes", f"{work}/cp2"))
     assert_same_rows(spark.read.parquet(f"{work}/classes").collect(), kpis.genre_opening(kpis.with_opening(films)).collect())
 
 
 def test_upsert_stream_equals_latest(spark):
-    feed = _feed(spark)
-    folder = _landed_folder(spark, feed, 3)
-    work = tempfile.mkdtemp(prefix="run-")
-    feeds.run_available(feeds.film_upsert_stream(_stream_feed(spark, folder), f"{work}/t", f"{work}/cp", trigger={"once": True}))
-    feeds.run_available(feeds.film_upsert_stream(_stream_feed(spark, folder), f"{work}/t", f"{work}/cp"))
-    assert_same_rows(feeds.read_upserted(spark, f"{work}/t").collect(), latest_film_figures(feed).collect())
+    feed, work = _feed(spark), tempfile.mkdtemp(prefix="run-")
+    first, last = _run_with_restart(
+        spark,
+        feed,
+        lambda stream: feeds.film_upsert_stream(stream, f"{work}/t", f"{work}/cp"),
+        lambda: feeds.read_upserted(spark, f"{work}/t"),
+    )
+    assert 0 < len(first) < len(last)
+    assert_same_rows(last, latest_film_figures(feed).collect())
 
 
 def test_landing_windows_stream_equals_batch(spark):
