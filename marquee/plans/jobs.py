@@ -21,6 +21,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,15 @@ from marquee.operators.latest import latest_per_key
 from marquee.plans import kpis
 from marquee.plans.latest import LATEST_COLUMNS, LATEST_ORDER, latest_film_figures
 from marquee.session import path_exists
-from marquee.sources.landing import land_files
-from marquee.sources.tables import FILM_COLUMNS, read_film_feed, read_landing_files, read_rating_feed
+from marquee.sources.landed_csv import files_lacking, read_landed_rows
+from marquee.sources.landing import csv_files, land_files
+from marquee.sources.tables import (
+    FILM_COLUMNS,
+    RATINGS_COLUMNS,
+    read_film_feed,
+    read_landing_files,
+    read_rating_feed,
+)
 
 log = logging.getLogger(__name__)
 
@@ -193,13 +201,44 @@ def refresh_zones(spark: SparkSession, source_root: str, lake_root: str, paralle
     is reported as skipped. Returns one row per output with the rows
     written.
     """
-    if lake_root.rstrip("/") == source_root.rstrip("/") or lake_root.startswith(source_root.rstrip("/") + "/"):
+    _check_outside(lake_root, source_root)
+    sources = (read_landing_files(spark, source_root), read_film_feed(spark, source_root), read_rating_feed(spark, source_root))
+    return _refresh(spark, *sources, Lake(lake_root), parallel_jobs)
+
+
+def refresh_from_csv(
+    spark: SparkSession, films_path: str, lake_root: str, ratings_path: str | None = None, parallel_jobs: int = 4
+) -> DataFrame:
+    """Full refresh from folders of CSV files: landing, raw tables, curated KPIs.
+
+    Headers may differ between files: columns are matched by name, extra ones
+    are left out and absent ones are NULL. Film files need a title, a genre
+    and a release year; a file without them, or with two columns of one name,
+    fails the run before anything is written. Returns what
+    :func:`refresh_zones` returns.
+    """
+    landing = csv_files(spark, films_path, "films")
+    _check_outside(lake_root, films_path)
+    if ratings_path:
+        _check_outside(lake_root, ratings_path)
+        landing = landing.unionByName(csv_files(spark, ratings_path, "ratings"))
+    unusable = files_lacking(landing, {"films": ["title", "genre", "release_year"], "ratings": ["title"]})
+    names = [r["file_name"] for r in unusable.select("file_name").limit(5).collect()]
+    if names:
+        raise ValueError(f"files with missing or repeated columns, among them {', '.join(names)}")
+    feed = read_landed_rows(landing.where("source = 'films'"), FILM_COLUMNS)
+    ratings = read_landed_rows(landing.where("source = 'ratings'"), RATINGS_COLUMNS) if ratings_path else None
+    return _refresh(spark, landing, feed, ratings, Lake(lake_root), parallel_jobs)
+
+
+def _check_outside(lake_root: str, source_root: str) -> None:
+    if f"{lake_root.rstrip('/')}/".startswith(f"{source_root.rstrip('/')}/"):
         raise ValueError("the lake root must not lie inside the source folder")
-    lake = Lake(lake_root)
-    landing = read_landing_files(spark, source_root)
-    feed = read_film_feed(spark, source_root)
-    rating_feed = read_rating_feed(spark, source_root)
 
+
+def _refresh(
+    spark: SparkSession, landing: DataFrame, feed: DataFrame, rating_feed: DataFrame | None, lake: Lake, parallel_jobs: int
+) -> DataFrame:
     def land(source: str) -> tuple[int, bool]:
         manifest, skipped = land_files(landing, source, lake.landing)
         if skipped and source == "films":
@@ -279,8 +318,8 @@ def incremental_clean_films(spark: SparkSession, feed: DataFrame, table: str, up
         seen = spark.read.parquet(f"{table}/_seen").where(F.col("run") < run).select(*FILM_COLUMNS)
         cond = [raw[c].eqNullSafe(seen[c]) for c in FILM_COLUMNS]
         raw = raw.join(seen, cond, "left_anti")
-    fresh = raw.checkpoint()
-    fresh.write.mode("overwrite").parquet(f"{table}/_seen/run={run}")
+    raw.write.mode("overwrite").parquet(f"{table}/_seen/run={run}")
+    fresh = spark.read.schema(raw.schema).parquet(f"{table}/_seen/run={run}")
     cleaned = cleaning.add_release_decade(cleaning.typed_film_steps(fresh)).select(*cleaning.CLEAN_FILM_COLUMNS)
     written = write_table(cleaned, f"{table}/run={run}")
     commit = spark.createDataFrame([(new_mark.isoformat(sep=" "), written)], "high_water_mark string, rows long")
@@ -318,6 +357,11 @@ def _landing_micros(column: str = "landed_at"):
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{column}`)")
 
 
+def _landing_time(micros: int):
+    """A constant to compare ``landed_at`` itself with, so the scan can filter by it."""
+    return F.lit(str(datetime(1970, 1, 1) + timedelta(microseconds=micros))).cast("timestamp_ntz")
+
+
 def upsert_film_files(spark: SparkSession, feed: DataFrame, table: str, merges: int = 1) -> int:
     """Merge landed film files, in landing order, into a keyed film table.
 
@@ -333,22 +377,21 @@ def upsert_film_files(spark: SparkSession, feed: DataFrame, table: str, merges:
     """
     version, merged = _upsert_state(spark, table)
     pending = feed if merged is None else feed.join(merged, "source_file", "left_anti")
-    pending = pending.withColumn("__landed", _landing_micros())
     probs = [i / merges for i in range(1, merges)]
     summary = pending.agg(
         F.count(F.lit(1)).alias("n"),
-        F.max("__landed").alias("last"),
-        *([F.percentile_approx("__landed", probs, 10000).alias("cuts")] if probs else []),
+        F.max(_landing_micros()).alias("last"),
+        *([F.percentile_approx(_landing_micros(), probs, 10000).alias("cuts")] if probs else []),
     ).first()
     if not summary["n"]:
         return version
     cuts = sorted(set((summary["cuts"] if probs else []) + [summary["last"]]))
     lower = None
     for cut in cuts:
-        window = F.col("__landed") <= F.lit(cut)
+        window = F.col("landed_at") <= _landing_time(cut)
         if lower is not None:
-            window = window & (F.col("__landed") > F.lit(lower))
-        batch = pending.where(window).drop("__landed")
+            window = window & (F.col("landed_at") > _landing_time(lower))
+        batch = pending.where(window)
         current = spark.read.parquet(f"{table}/v={version}") if version > 0 else None
         merged_table = merge_latest(current, latest_film_figures(batch))
         version += 1

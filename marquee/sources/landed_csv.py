@@ -94,6 +94,19 @@ def parsed_files(files: DataFrame) -> DataFrame:
     )
 
 
+def files_lacking(files: DataFrame, needed: dict[str, list[str]]) -> DataFrame:
+    """Files whose header repeats a name or lacks a column that its source needs.
+
+    ``needed`` lists columns per source. Files without any record are fine.
+    """
+    parsed = parsed_files(files)
+    lacks = F.lit(False)
+    for source, columns in needed.items():
+        missing = F.size(F.array_except(F.array(*map(F.lit, columns)), "__names")) > 0
+        lacks = lacks | ((F.col("source") == source) & missing)
+    return parsed.where(F.col("__names").isNotNull() & (F.col("__collides") | lacks)).select(*files.columns)
+
+
 def read_landed_rows(files: DataFrame, columns=FILM_COLUMNS, keep=("file_id",)) -> DataFrame:
     """One row per data record of each non-colliding file, as text columns.
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from functools import partial
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -45,6 +45,23 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+def csv_files(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """The files below ``path`` as whole landed files of a source.
+
+    Columns: file_id (from the file's path), source, file_name, landed_at (its
+    time of change) and content. A file is one value, so it must stay below
+    Spark's limit of 2 GB for a string.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("file_id"),
+        F.lit(source).alias("source"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def line_count(content) -> F.Column:
     """Lines of a text: line feeds, plus one for a last unterminated line."""
     c = F.col(content) if isinstance(content, str) else content
@@ -135,4 +152,4 @@ def read_manifest(spark, manifest_folder: str) -> DataFrame:
 
 def read_landed_copy(spark, landing_path: str) -> DataFrame:
     """The text of a landed copy, as one row (``value``)."""
-    return spark.read.option("wholetext", True).text(landing_path)
+    return spark.read.text(landing_path, wholetext=True)

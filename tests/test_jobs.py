@@ -135,3 +135,39 @@ def test_incremental_cut_does_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     jobs.incremental_clean_films(spark, feed, table)
     assert_same_rows(jobs.read_incremental_table(spark, table).collect(), clean_films(feed).collect())
+
+
+def test_refresh_from_a_folder_of_csv_files(spark):
+    # Made-up files: one lacks optional columns, one has an extra column and a quoted comma.
+    source, lake = fresh_dir(), fresh_dir()
+    files = {
+        "a.csv": "Title,Genre,Release Year,Global Box Office,Production Budget\nOne,Drama,2001,300,100\nTwo,Drama,x,5,1\n",
+        "b.csv": 'title,genre,director,release_year,global_box_office,distributor\r\n"Three, Four",Comedy,Ann,2010,50,Z\r\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(source, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    result = {r.output: (r.rows, r.skipped) for r in jobs.refresh_from_csv(spark, source, lake).collect()}
+    assert result["manifest_films"] == (2, False) and result["clean_films"] == (2, False)
+    assert result["clean_ratings"] == (0, True)
+    assert set(jobs.CURATED_PATHS) <= set(result)
+    films = {r.title: r for r in spark.read.parquet(jobs.Lake(lake).raw_films).collect()}
+    assert films["One"].global_box_office == 300.0 and films["One"].director is None
+    assert films["Three, Four"].director == "Ann" and films["Three, Four"].imdb_rating is None
+    (roi,) = jobs.read_curated(spark, jobs.Lake(lake), "genre_roi").collect()
+    assert (roi.genre, roi.peliculas) == ("Drama", 1)
+
+
+def test_csv_files_without_a_needed_column_fail(spark):
+    source, lake = fresh_dir(), fresh_dir()
+    with open(os.path.join(source, "bad.csv"), "w", encoding="utf-8") as f:
+        f.write("Title,Title,Genre,Release Year\nOne,One,Drama,2001\n")
+    with pytest.raises(ValueError, match="bad.csv"):
+        jobs.refresh_from_csv(spark, source, lake)
+    assert not os.listdir(lake)
+
+
+def test_upsert_cuts_reach_the_scan(spark, sf0001):
+    feed = spark.read.parquet(os.path.join(sf0001, "film_feed.parquet"))
+    plan = feed.where(F.col("landed_at") <= jobs._landing_time(1_720_000_000_000_001))._jdf.queryExecution().toString()
+    assert "LessThanOrEqual(landed_at,2024-07-03T09:46:40.000001)" in plan
