@@ -40,6 +40,11 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+# Otherwise a join on a key puts a test of it, Python call included, below the
+# aggregate that first reduces the rows to distinct spellings.
+nfc = nfc.asNondeterministic()
+
+
 def title_key(c: Column | str) -> Column:
     """NFC, trimmed of white space, lower-cased: the key that groups spellings."""
     return F.lower(F.btrim(nfc(_col(c)), F.lit(" \t\n\x0b\f\r")))

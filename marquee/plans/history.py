@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import title_key
 from marquee.operators.cleaning import typed_film_rows
 from marquee.operators.sequence import previous_in_sequence
-from marquee.plans.latest import keyed_film_rows
+from marquee.session import checkpoint_root
 
 FILM_KEY = ["title_key", "release_year"]
 
@@ -49,9 +49,13 @@ def out_of_order_reports(feed: DataFrame) -> DataFrame:
     so that no window holds all landings of a film: a window within
     (film, day) covers the same day, and the maximum of earlier days comes
     from a per-(film, day) summary chained over at most one row per day.
+    Title keys are computed once per spelling and landing.
     """
-    rows = keyed_film_rows(feed, keep=("reported_at", "landed_at", "source_file"))
-    per_landing = rows.groupBy(*FILM_KEY, "landed_at").agg(F.max("reported_at").alias("__newest"))
+    rows = typed_film_rows(feed, keep=("reported_at", "landed_at", "source_file"))
+    checkpoint_root(feed.sparkSession)
+    spelled = rows.groupBy("title", "release_year", "landed_at").agg(F.max("reported_at").alias("__newest"))
+    spelled = spelled.withColumn("title_key", title_key("title")).checkpoint()
+    per_landing = spelled.groupBy(*FILM_KEY, "landed_at").agg(F.max("__newest").alias("__newest"))
     per_landing = per_landing.withColumn("__day", F.to_date("landed_at"))
     same_day = Window.partitionBy(*FILM_KEY, "__day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     per_landing = per_landing.withColumn("__same_day", F.max("__newest").over(same_day))
@@ -61,7 +65,8 @@ def out_of_order_reports(feed: DataFrame) -> DataFrame:
     newer = per_landing.join(days, [*FILM_KEY, "__day"]).select(
         *FILM_KEY, "landed_at", F.greatest("__same_day", "__before").alias("newer_reported_at")
     )
-    joined = rows.join(newer, [*FILM_KEY, "landed_at"])
+    newer = spelled.drop("__newest").join(newer.where("newer_reported_at is not null"), [*FILM_KEY, "landed_at"])
+    joined = rows.join(newer, ["title", "release_year", "landed_at"])
     late = joined.where(F.col("newer_reported_at") > F.col("reported_at"))
     return late.select(
         "source_file", "landed_at", "reported_at", "title_key", "release_year", "global_box_office", "newer_reported_at"

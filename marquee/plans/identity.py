@@ -36,9 +36,10 @@ PLACEHOLDER_TITLES = ("", "na", "nan", "tbd", "unknown", "null", "none")
 def report_signatures(feed: DataFrame) -> DataFrame:
     """Distinct (title key, year, director) of typed reports, with counts."""
     rows = typed_film_rows(feed, keep=())
-    keyed = rows.select(title_key("title").alias("title_key"), "release_year", "director", "title")
+    spelled = rows.groupBy("title", "release_year", "director").agg(F.count(F.lit(1)).alias("reports"))
+    keyed = spelled.withColumn("title_key", title_key("title"))
     sigs = keyed.groupBy("title_key", "release_year", "director").agg(
-        F.count(F.lit(1)).alias("reports"), F.min("title").alias("title")
+        F.sum("reports").alias("reports"), F.min("title").alias("title")
     )
     sigs = sigs.withColumn("loose_title", fold_title("title"))
     return sigs.withColumn(
@@ -66,9 +67,9 @@ def film_identity(feed: DataFrame, ratings_feed: DataFrame | None = None) -> Dat
     out = films.join(film_sizes, "component")
     if ratings_feed is not None:
         ratings = typed_rating_rows(ratings_feed, keep=()).where(F.col("year").isNotNull())
-        rated = ratings.groupBy(title_key("title").alias("title_key"), F.col("year").alias("release_year")).agg(
-            F.count(F.lit(1)).alias("ratings")
-        )
+        spelled = ratings.groupBy("title", F.col("year").alias("release_year")).agg(F.count(F.lit(1)).alias("ratings"))
+        keyed = spelled.withColumn("title_key", title_key("title"))
+        rated = keyed.groupBy("title_key", "release_year").agg(F.sum("ratings").alias("ratings"))
         per_sig = out.select("component", "title_key", "release_year").distinct().join(
             rated, ["title_key", "release_year"]
         )

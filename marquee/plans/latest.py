@@ -19,6 +19,7 @@ from marquee.operators.latest import latest_per_key
 from marquee.operators.quantiles import exact_median
 from marquee.operators.ranking import top_k
 from marquee.plans import kpis
+from marquee.session import checkpoint_root
 from marquee.sources.tables import FILM_COLUMNS
 
 LATEST_ORDER = [
@@ -43,11 +44,6 @@ LATEST_SCHEMA = (
 )
 
 
-def keyed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataFrame:
-    """Typed film rows (no dedup) with their title key and timestamps."""
-    return typed_film_rows(feed, keep).withColumn("title_key", title_key("title"))
-
-
 def latest_film_figures(feed: DataFrame) -> DataFrame:
     """One row per film with its most recently reported figures.
 
@@ -139,11 +135,14 @@ def latest_ratings(feed: DataFrame) -> DataFrame:
     Ties on landed_at go to the larger rating (NULL and NaN lowest), then
     category ascending with NULL first. A NULL year is a key of its own.
     """
-    rows = typed_rating_rows(feed, keep=("landed_at",)).withColumn("title_key", title_key("title"))
+    rows = typed_rating_rows(feed, keep=("landed_at",))
     rank_rating = F.when(F.col("rating").isNull() | F.isnan("rating"), F.lit(float("inf"))).otherwise(-F.col("rating"))
     rows = rows.withColumn("__rating_order", rank_rating)
     order = [("landed_at", "desc"), ("__rating_order", "asc"), ("category", "asc")]
-    best = latest_per_key(rows.select("title_key", "year", "__rating_order", "landed_at", "title", "rating", "category"), ["title_key", "year"], order)
+    # First per spelling, so that the title key is computed on few rows.
+    spelled = latest_per_key(rows.select("title", "year", "__rating_order", "landed_at", "rating", "category"), ["title", "year"], order)
+    keyed = spelled.select(title_key("title").alias("title_key"), "year", "__rating_order", "landed_at", "title", "rating", "category")
+    best = latest_per_key(keyed, ["title_key", "year"], order)
     return best.select("title_key", "year", "title", "rating", "category", "landed_at")
 
 
@@ -157,6 +156,8 @@ def genre_legs_latest(latest: DataFrame) -> DataFrame:
     rows = latest.where((F.col("first_week_us_sales") > 0) & (F.col("us_box_office") > 0)).select(
         "genre", (F.col("us_box_office") / F.col("first_week_us_sales")).alias("legs")
     )
+    checkpoint_root(latest.sparkSession)
+    rows = rows.checkpoint()  # the median reads them several times
     stats = rows.groupBy("genre").agg(F.count(F.lit(1)).alias("films"), F.avg("legs").alias("legs_promedio"))
     medians = exact_median(rows, ["genre"], "legs").withColumnRenamed("median", "legs_mediana")
     return stats.join(medians, "genre", "left").select("genre", "films", "legs_promedio", "legs_mediana")

@@ -19,20 +19,19 @@ from marquee.functions.text import title_key
 
 def rating_summary(ratings: DataFrame) -> DataFrame:
     """Per (title key, year): matching rows and mean of valid ratings."""
-    keyed = ratings.where(F.col("year").isNotNull()).withColumn("title_key", title_key("title"))
     valid = F.when(~F.isnan("rating"), F.col("rating"))
-    return keyed.groupBy("title_key", F.col("year").alias("release_year")).agg(
-        F.count(F.lit(1)).alias("ratings_count"), F.avg(valid).alias("rating_mean")
+    spelled = ratings.where(F.col("year").isNotNull()).groupBy("title", F.col("year").alias("release_year"))
+    spelled = spelled.agg(F.count(F.lit(1)).alias("rows"), F.count(valid).alias("valid"), F.sum(valid).alias("total"))
+    return spelled.withColumn("title_key", title_key("title")).groupBy("title_key", "release_year").agg(
+        F.sum("rows").alias("ratings_count"), F.try_divide(F.sum("total"), F.sum("valid")).alias("rating_mean")
     )
 
 
 def films_with_ratings(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every clean film row with its ratings count and mean rating."""
-    keyed = films.select(
-        "title", "genre", "release_year", "global_box_office", "imdb_rating", title_key("title").alias("title_key")
-    )
-    joined = keyed.join(rating_summary(ratings), ["title_key", "release_year"], "left")
-    return joined.select(
+    spellings = films.select("title", "release_year").distinct().withColumn("title_key", title_key("title"))
+    rated = spellings.join(rating_summary(ratings), ["title_key", "release_year"]).drop("title_key")
+    return films.join(rated, ["title", "release_year"], "left").select(
         "title",
         "genre",
         "release_year",
@@ -53,9 +52,9 @@ def rating_coverage_by_genre(with_ratings: DataFrame) -> DataFrame:
 
 def unmatched_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Clean ratings rows that match no clean film row (NULL years never do)."""
-    # Keys are computed on distinct (title, year) pairs, not on every film row.
+    # Keys are computed on distinct (title, year) pairs, not on every row.
     spellings = films.select("title", F.col("release_year").alias("year")).distinct()
     film_keys = spellings.select(title_key("title").alias("title_key"), "year").distinct()
-    keyed = ratings.withColumn("title_key", title_key("title"))
-    out = keyed.join(film_keys, ["title_key", "year"], "left_anti")
-    return out.select("title", "rating", "year", "category")
+    rated = ratings.select("title", "year").distinct().withColumn("title_key", title_key("title"))
+    matched = rated.join(film_keys, ["title_key", "year"], "left_semi").select("title", "year")
+    return ratings.join(matched, ["title", "year"], "left_anti").select("title", "rating", "year", "category")

@@ -138,3 +138,32 @@ def test_every_registered_report_runs_on_odd_rows(spark, odd):
     ]
     for name in names:
         assert getattr(queries, name)(spark, odd).count() >= 0, name
+
+
+def _python_on_every_row(node):
+    """Whether a Python step of a logical plan has no aggregate below it."""
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    if "EvalPython" in node.nodeName() and not _has_aggregate(node):
+        return True
+    return any(_python_on_every_row(c) for c in children)
+
+
+def _has_aggregate(node):
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    return node.nodeName() in ("Aggregate", "Distinct") or any(_has_aggregate(c) for c in children)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.latest_film_figures,
+        queries.latest_ratings,
+        queries.films_with_ratings,
+        queries.rating_coverage_by_genre,
+        queries.unmatched_ratings,
+        queries.out_of_order_reports,
+        queries.film_identity_resolution,
+    ],
+)
+def test_title_keys_are_computed_on_distinct_spellings(spark, sf0001, report):
+    assert not _python_on_every_row(report(spark, sf0001)._jdf.queryExecution().optimizedPlan())
