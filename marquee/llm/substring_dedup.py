@@ -116,10 +116,11 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     places = written(places, "shared-anchors")
     near = docs.join(places, F.col("doc_id").eqNullSafe(F.col("doc"))).select("doc_id", "text", "places")
     windows = written(_mapped(near, send_windows, "window long, doc long, place int"), "shared-windows")
-    order = F.struct(F.col("doc").isNotNull(), F.col("doc"))
-    first = windows.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    first = written(first, "first-windows")
-    later = windows.join(first.hint("shuffle_hash"), "window").where(order > F.col("first"))
+    first = windows.groupBy("window").agg(
+        F.min("doc").alias("first"), F.bool_or(F.col("doc").isNull()).alias("unnamed"), F.count("*").alias("n")
+    )
+    first = written(first.where("n > 1").drop("n"), "first-windows")
+    later = windows.join(first.hint("shuffle_hash"), "window").where("doc is not null and (unnamed or doc > first)")
     starts = later.groupBy("doc").agg(F.collect_set("place").alias("starts"))
     return written(starts.withColumnRenamed("doc", "repeat_id"), "repeated-windows")
 
