@@ -146,11 +146,14 @@ def has_title_and_genre(df: DataFrame) -> DataFrame:
     return df.where(_present("title") & _present("genre"))
 
 
-def clean_films(feed: DataFrame) -> DataFrame:
-    """The typed, deduplicated film table of the raw zone (all six steps)."""
-    rows = has_title_and_genre(feed).select(*[blank_to_null(c).alias(c) for c in FILM_COLUMNS]).distinct()
+def clean_films(feed: DataFrame, further=()) -> DataFrame:
+    """The typed, deduplicated film table of the raw zone (all six steps).
+
+    ``further`` columns are kept as they are; rows that differ in them are no copies.
+    """
+    rows = has_title_and_genre(feed).select(*[blank_to_null(c).alias(c) for c in FILM_COLUMNS], *further).distinct()
     typed = typed_film_steps(rows)
-    return typed.select(*FILM_COLUMNS, decade_label("release_year").alias("release_decade"))
+    return typed.select(*FILM_COLUMNS, decade_label("release_year").alias("release_decade"), *further)
 
 
 def typed_film_rows(feed: DataFrame, keep=("reported_at", "landed_at")) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import fold_title, title_key
 from marquee.operators.cleaning import typed_film_rows, typed_rating_rows
 from marquee.operators.components import connected_components
+from marquee.session import written
 
 
 PLACEHOLDER_TITLES = ("", "na", "nan", "tbd", "unknown", "null", "none")
@@ -89,3 +90,26 @@ def film_identity(feed: DataFrame, ratings_feed: DataFrame | None = None) -> Dat
         "film_reports",
         F.coalesce("film_ratings", F.lit(0)).cast("long").alias("film_ratings"),
     )
+
+
+def ratings_by_film(identity: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Clean ratings per (title, year) as written, with the film they rate.
+
+    ``identity`` is the result of :func:`film_identity`. The film is found by
+    title key and year, else by loose title and year, else by the title key
+    alone if only one film has it; ``matched_by`` says which, and both are NULL
+    for ratings of unknown films. Gives the number of ratings and the mean of
+    the valid ones.
+    """
+    valid = F.when(~F.isnan("rating"), F.col("rating"))
+    spelled = ratings.groupBy("title", "year").agg(F.count("*").alias("ratings"), F.avg(valid).alias("rating_mean"))
+    rated = spelled.withColumns({"title_key": title_key("title"), "loose_title": fold_title("title")})
+
+    films = identity.select("film_id", "title_key", F.col("release_year").alias("year"), fold_title("title").alias("loose_title"))
+    films = written(films.where(~F.col("loose_title").isin(*PLACEHOLDER_TITLES)).distinct(), "film_titles")
+    ways = {"title_and_year": ["title_key", "year"], "loose_title_and_year": ["loose_title", "year"], "title_alone": ["title_key"]}
+    for way, keys in ways.items():
+        known = films.groupBy(*keys).agg(F.min("film_id").alias(way), F.max("film_id").alias("last"))
+        rated = rated.join(known.where(F.col(way) == F.col("last")).drop("last"), keys, "left")
+    matched_by = F.coalesce(*[F.when(F.col(way).isNotNull(), F.lit(way)) for way in ways])
+    return rated.select("title", "year", F.coalesce(*ways).alias("film_id"), matched_by.alias("matched_by"), "ratings", "rating_mean")

@@ -23,7 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -108,19 +108,19 @@ def write_table(df: DataFrame, path: str, order=None, mode: str = "overwrite") -
     return int(obs.get["rows"])
 
 
-def clean_films_job(spark: SparkSession, feed: DataFrame, lake: Lake) -> int:
+def clean_films_job(spark: SparkSession, feed: DataFrame, lake: Lake, further=()) -> int:
     """Write the clean film table to the raw zone; log rows read and written."""
     read_obs = Observation()
     observed = feed.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    written = write_table(cleaning.clean_films(observed), lake.raw_films)
+    written = write_table(cleaning.clean_films(observed, further), lake.raw_films)
     log.info("clean films: %d rows read, %d rows written", read_obs.get["rows"], written)
     return written
 
 
 def clean_ratings_job(spark: SparkSession, feed: DataFrame | None, lake: Lake) -> int | None:
     """Write the clean ratings table; None (nothing written) without input."""
-    if feed is None or feed.isEmpty():
-        log.warning("no ratings rows; the ratings table is left as it is")
+    if feed is None:
+        log.warning("no ratings; the ratings table is left as it is")
         return None
     return write_table(cleaning.clean_ratings(feed), lake.raw_ratings)
 
@@ -202,10 +202,55 @@ def refresh_zones(spark: SparkSession, source_root: str, lake_root: str, paralle
     written.
     """
     _check_outside(lake_root, source_root)
-    sources = (read_landing_files(spark, source_root), read_film_feed(spark, source_root), read_rating_feed(spark, source_root))
+    ratings = _unless_empty(read_rating_feed(spark, source_root))
+    sources = (read_landing_files(spark, source_root), read_film_feed(spark, source_root), ratings)
     return _refresh(spark, *sources, Lake(lake_root), parallel_jobs)
 
 
+def _unless_empty(df: DataFrame | None) -> DataFrame | None:
+    return None if df is None or df.isEmpty() else df
+
+
+def refresh_recorded(
+    spark: SparkSession, landing: DataFrame, feed: DataFrame, rating_feed: DataFrame | None, lake_root: str, history: str, run_year: int
+) -> None:
+    """A full refresh whose row counts are added to the table ``history``.
+
+    Only a finished run is recorded, in a partition of its own, so that
+    repeating a run records it once and leaves earlier runs alone. Logs a
+    warning for each output with fewer rows than in the run before.
+    """
+    counts = _refresh(spark, landing, feed, _unless_empty(rating_feed), Lake(lake_root), parallel_jobs=4)
+    counts.select("output", "rows").coalesce(1).write.mode("overwrite").parquet(f"{history}/run_year={run_year}")
+    for row in read_refresh_history(spark, history).where((F.col("run_year") == run_year) & F.col("shrunk")).collect():
+        log.warning("%s shrank from %d to %d rows", row["output"], row["previous_rows"], row["rows"])
+
+
+def read_refresh_history(spark: SparkSession, history: str) -> DataFrame:
+    """Rows written per run and output, beside those of the run before."""
+    runs = spark.read.schema("output string, rows long, run_year int").parquet(history)
+    before = F.lag("rows").over(Window.partitionBy("output").orderBy("run_year"))
+    shrunk = F.coalesce(F.col("rows") < F.col("previous_rows"), F.lit(False))
+    return runs.select("run_year", "output", "rows", before.alias("previous_rows")).withColumn("shrunk", shrunk)
+
+
+def refresh_from_files(spark: SparkSession, landing: DataFrame, lake_root: str, parallel_jobs: int = 4) -> DataFrame:
+    """Full refresh from the text of landed CSV files alone.
+
+    Columns that a file lacks are NULL. Files with two columns of one name are
+    landed but not read, and logged. Returns what :func:`refresh_zones` returns.
+    """
+    left_out = files_lacking(landing, {})
+    count = left_out.count()
+    if count:
+        names = [r["file_name"] for r in left_out.select("file_name").limit(5).collect()]
+        log.warning("%d files left out for repeated column names, among them %s", count, ", ".join(names))
+    rated = landing.where("source = 'ratings'")
+    feed = read_landed_rows(landing.where("source = 'films'"), FILM_COLUMNS)
+    ratings = None if rated.isEmpty() else read_landed_rows(rated, RATINGS_COLUMNS)
+    return _refresh(spark, landing, feed, ratings, Lake(lake_root), parallel_jobs)
+
+
 def refresh_from_csv(
     spark: SparkSession, films_path: str, lake_root: str, ratings_path: str | None = None, parallel_jobs: int = 4
 ) -> DataFrame:

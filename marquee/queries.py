@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import cleaning
 from marquee.operators.quantiles import approx_quantiles
-from marquee.plans import classifier, history, identity, jobs, kpis, latest, quality, ratings
+from marquee.plans import classifier, forecast, history, identity, jobs, kpis, latest, quality, ratings
 from marquee.session import scratch_path
 from marquee.sources import landed_csv
 from marquee.sources.landing import land_files
@@ -337,6 +337,19 @@ def clean_landed_films(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(lake.raw_films)
 
 
+def clean_landed_films_with_extras(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaning of the landed files' rows that keeps what further columns say, as written."""
+    films = read_landing_files(spark, root).where("source = 'films'")
+    lake = _scratch_lake(spark)
+    jobs.clean_films_job(spark, landed_csv.read_landed_rows(films, others="other_columns"), lake, ["other_columns"])
+    return spark.read.parquet(lake.raw_films)
+
+
+def distributor_opening(spark: SparkSession, root: str) -> DataFrame:
+    """How front-loaded the landed films of each distributor open."""
+    return kpis.distributor_opening(clean_landed_films_with_extras(spark, root))
+
+
 # Jobs that write the lake ----------------------------------------------------------
 
 
@@ -345,6 +358,24 @@ def refresh_zones(spark: SparkSession, root: str) -> DataFrame:
     return jobs.refresh_zones(spark, root, scratch_path(spark, "lake"))
 
 
+def refresh_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh from the landed CSV files' own text into a fresh lake."""
+    return jobs.refresh_from_files(spark, read_landing_files(spark, root), scratch_path(spark, "lake"))
+
+
+def curated_refresh_history(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh once per year of landings, as of the year's end; rows written per run and output."""
+    tables = [read_landing_files(spark, root), read_film_feed(spark, root), read_rating_feed_or_empty(spark, root)]
+    years = [t.select(F.year("landed_at").alias("year")).distinct() for t in tables]
+    first_films = tables[0].where("source = 'films'").agg(F.year(F.min("landed_at"))).first()[0]
+    lake, runs = scratch_path(spark, "lake"), scratch_path(spark, "refresh_history")
+    for (year,) in years[0].union(years[1]).union(years[2]).distinct().orderBy("year").collect():
+        if first_films is not None and year >= first_films:  # a refresh needs film files
+            end = F.lit(f"{year + 1}-01-01").cast("timestamp_ntz")
+            jobs.refresh_recorded(spark, *[t.where(F.col("landed_at") < end) for t in tables], lake, runs, year)
+    return jobs.read_refresh_history(spark, runs)
+
+
 def _clean_lake(spark: SparkSession, root: str) -> tuple[jobs.Lake, DataFrame]:
     lake = jobs.Lake(scratch_path(spark, "lake"))
     jobs.clean_films_job(spark, read_film_feed(spark, root), lake)
@@ -459,3 +490,13 @@ def sustained_run_classifier(spark: SparkSession, root: str) -> DataFrame:
 def film_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Report signatures grouped into films across title variants, year errors and missing directors."""
     return identity.film_identity(read_film_feed(spark, root), read_rating_feed(spark, root))
+
+
+def ratings_by_film_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings with the film they rate, found despite title variants and wrong years."""
+    return identity.ratings_by_film(identity.film_identity(read_film_feed(spark, root)), _ratings(spark, root))
+
+
+def us_gross_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """US gross of recent films as forecast from their first week."""
+    return forecast.us_gross_forecast(_latest(spark, root))

@@ -107,11 +107,13 @@ def files_lacking(files: DataFrame, needed: dict[str, list[str]]) -> DataFrame:
     return parsed.where(F.col("__names").isNotNull() & (F.col("__collides") | lacks)).select(*files.columns)
 
 
-def read_landed_rows(files: DataFrame, columns=FILM_COLUMNS, keep=("file_id",)) -> DataFrame:
+def read_landed_rows(files: DataFrame, columns=FILM_COLUMNS, keep=("file_id",), others: str | None = None) -> DataFrame:
     """One row per data record of each non-colliding file, as text columns.
 
     ``files`` has ``content`` and the ``keep`` columns. Columns are taken by
-    normalised header name; a column the file lacks is NULL.
+    normalised header name; a column the file lacks is NULL. ``others`` names a
+    column for the values of all further columns, as (name, value) pairs in
+    order of name, without missing values.
     """
     parsed = parsed_files(files.select(*keep, "content")).where(~F.col("__collides"))
     data = parsed.select(
@@ -124,6 +126,10 @@ def read_landed_rows(files: DataFrame, columns=FILM_COLUMNS, keep=("file_id",))
     for c in columns:
         pos = F.array_position("__names", F.lit(c)).cast("int")
         values.append(F.when(pos > 0, F.try_element_at("__fields", pos)).cast("string").alias(c))
+    if others:
+        pairs = F.transform("__names", lambda name, i: F.struct(name.alias("name"), F.get("__fields", i).alias("value")))
+        further = F.filter(pairs, lambda p: ~p["name"].isin(*columns) & (p["value"] != ""))
+        values.append(F.array_sort(further).alias(others))
     return data.select(*keep, *values)
 
 
