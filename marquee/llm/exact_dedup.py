@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import bitfilter
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, written
 
 FILTER_BLOCKS = 1 << 18
 """Length of the filter in 64-bit blocks (2 MB)."""
@@ -71,14 +71,14 @@ def drop_copies(docs: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
     """``docs`` with one row of each group of equal texts, the smallest doc_id.
 
     Repeated rows count as copies too. Texts that are surely unique are not
-    shuffled; the rest are reduced inside each task before they move.
+    shuffled; the rest are reduced inside each task before they move. Rows are
+    first written beside their digest: Spark would otherwise put the digest's
+    computation into every place of the filter test that reads it.
     """
-    digest = F.sha2(normalised(docs["text"]), 256)
-    repeated = _repeated_cells(docs.select(digest.alias("text_sha256")), blocks)
     row = F.struct(*[docs[c] for c in docs.columns])
-    tested = docs.select(row.alias("row"), digest.alias("digest")).withColumn(
-        "maybe", bitfilter.may_contain(repeated, _cell(F.col("digest"), blocks), blocks)
-    )
+    digested = written(docs.select(F.sha2(normalised(docs["text"]), 256).alias("text_sha256"), row.alias("row")), "digests")
+    repeated = _repeated_cells(digested, blocks)
+    maybe = bitfilter.may_contain(repeated, _cell(F.col("text_sha256"), blocks), blocks)
     order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"))
-    firsts = tested.where("maybe").groupBy("digest").agg(F.min_by("row", order).alias("row"))
-    return tested.where("not maybe").select("row.*").unionByName(firsts.select("row.*"))
+    firsts = digested.where(maybe).groupBy("text_sha256").agg(F.min_by("row", order).alias("row"))
+    return digested.where(~maybe).select("row.*").unionByName(firsts.select("row.*"))
