@@ -3,7 +3,9 @@
 Every block element gets its characters per tag, adjusted for how much of
 them are links. Sums of the children's densities point at the element that
 holds the article; the smallest density on the way from there up to the body
-is the threshold that further parts of the article must reach. Elements that
+is the threshold that further parts of the article must reach. Headings next
+to such parts are kept at any density, and so is all of an ``article`` or
+``main`` element around the densest part. Elements that
 never hold article text (menus, footers, adverts, forms, comments and the
 like) are left out before anything is counted.
 
@@ -193,15 +195,19 @@ def main_text(page: str | None) -> str:
         return ""
     root, pieces = _parse(page)
     _measure(root)
-    node, threshold = root.best, math.inf
+    node, threshold, whole = root.best, math.inf, None
     while node is not None:
+        if node.name == "article" or (node.name == "main" and whole is None):
+            whole = node
         threshold = min(threshold, node.density)
         node = node.parent
     kept: list[tuple[int, int]] = []
     waiting = [root.best] if root.best is root else [root]
     while waiting:
         b = waiting.pop()
-        if b is b.best and b.density >= threshold and (b is not root or root.best is root):
+        if b is whole or b.name in HEADINGS:
+            kept.append((b.start, b.end))
+        elif b is b.best and b.density >= threshold and (b is not root or root.best is root):
             kept.append((b.start, b.end))
         else:
             qualified = [c for c in b.children if c.density >= threshold or c.name in HEADINGS]

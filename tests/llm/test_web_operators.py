@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 
 import zstandard
 
@@ -61,6 +62,15 @@ def test_main_text_of_a_page(spark):
     assert found[2] == found[3] == ("", 0) and found[4][0] == "plain text < 5" and found[6][0] == "deep"
 
 
+def test_main_text_keeps_headings_and_short_parts():
+    body = "".join(f"<p>Paragraph {i} tells a good deal more about the matter, in many plain words.</p>" for i in range(10))
+    text = " ".join(re.findall("<p>(.*?)</p>", body))
+    inner = f"<h1>Title</h1><p>A short lead.</p><div>{body}</div><section><p>The end.</p></section>"
+    for name in ("article", "main"):
+        assert main_text.main_text(f"<body><div><{name}>{inner}</{name}></div></body>") == f"Title A short lead. {text} The end."
+    assert main_text.main_text(f"<body><div><h1>Title</h1><div>{body}</div></div></body>") == f"Title {text}"
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = [("net", "/", "block"), ("example.net", "/en", "allow"), ("Example.net", "/en/x", "block"), (None, "/", "block")]
     urls = {
