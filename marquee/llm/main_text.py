@@ -7,7 +7,9 @@ is the threshold that further parts of the article must reach. Headings next
 to such parts are kept at any density, and so is all of an ``article`` or
 ``main`` element around the densest part. Elements that
 never hold article text (menus, footers, adverts, forms, comments and the
-like) are left out before anything is counted.
+like) are left out before anything is counted. Where only a class, id or role
+says so, an element stays if it holds an article or the page's main heading,
+or most of the text of a page without an article elsewhere.
 
 Defined results: a null or empty page has empty text; unclosed and misnested
 tags are closed as browsers do for paragraphs and list items; character
@@ -47,7 +49,7 @@ NOT_ARTICLE_NAMES = frozenset(
     "newsletter subscribe nav navigation navbar menu breadcrumb breadcrumbs sidebar footer masthead comment comments "
     "disqus replies related share sharing social widget toolbar search login".split()
 )
-"""Words in a class, id or role that mark an element as no part of the article."""
+"""Words in a class, id or role that suggest that an element is no part of the article."""
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -55,9 +57,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 class _Block:
     """A block element: counts of its whole subtree and its range of text pieces."""
 
-    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "start", "end", "density", "sum", "best")
+    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "start", "end", "density", "sum", "best", "doubtful")
 
-    def __init__(self, name: str, parent: _Block | None, start: int) -> None:
+    def __init__(self, name: str, parent: _Block | None, start: int, doubtful: bool = False) -> None:
+        self.doubtful = doubtful  # named like boilerplate
         self.name, self.parent, self.children, self.start, self.end = name, parent, [], start, start
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
@@ -65,10 +68,8 @@ class _Block:
         self.best = self
 
 
-def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
-    if name in NOT_ARTICLE or (name == "header" and not in_article):
-        return True
-    if not attributes or name in ("body", "html", "article", "main"):
+def _named_like_boilerplate(attributes: str) -> bool:
+    if not attributes:
         return False
     words = (w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower()))
     return any(w in NOT_ARTICLE_NAMES for w in words)
@@ -100,7 +101,7 @@ def _parse(page: str) -> tuple[_Block, list[str]]:
             if name == "a":
                 links -= 1
             if around is not None:
-                pieces.append("\n")
+                pieces.append("" if name in INLINE else "\n")
                 block.end = len(pieces)
                 block = around
 
@@ -140,15 +141,16 @@ def _parse(page: str) -> tuple[_Block, list[str]]:
         if name in VOID:
             add(" ")
             continue
-        if not skipped and _is_boilerplate(name, attributes, innermost(("article", "main")) >= 0):
+        if not skipped and (name in NOT_ARTICLE or (name == "header" and innermost(("article", "main")) < 0)):
             skipped = len(open_tags) + 1
+        doubtful = not skipped and _named_like_boilerplate(attributes)
         if name == "a":
             links += 1
-        if name in INLINE:
+        if name in INLINE and not doubtful:
             open_tags.append((name, None))
         else:
-            pieces.append("\n")
-            inner = _Block(name, block, len(pieces))
+            pieces.append("" if name in INLINE else "\n")
+            inner = _Block(name, block, len(pieces), doubtful)
             if not skipped:
                 block.children.append(inner)
             open_tags.append((name, block))
@@ -168,6 +170,38 @@ def _post_order(root: _Block) -> list[_Block]:
     return order[::-1]
 
 
+def _leave_out_boilerplate(root: _Block, pieces: list[str]) -> None:
+    """Take elements named like boilerplate out of the tree, unless they hold the article."""
+    blocks = _post_order(root)
+    if not any(b.doubtful for b in blocks):
+        return
+    held: dict[_Block, tuple[int, int, int]] = {}  # unlinked characters, articles and main headings of each subtree
+    for b in blocks:
+        inner = [held[c] for c in b.children]
+        article = b.name in ("article", "main") and not b.doubtful
+        held[b] = (
+            b.chars - b.link_chars + sum(x[0] for x in inner),
+            article + sum(x[1] for x in inner),
+            (b.name == "h1" and not b.doubtful) + sum(x[2] for x in inner),
+        )
+    chars, articles, _ = held[root]
+
+    def stays(b: _Block) -> bool:
+        if not b.doubtful or b.name in ("article", "main"):
+            return True
+        own_chars, own_articles, own_headings = held[b]
+        return own_articles > 0 or own_headings > 0 or (not articles and 2 * own_chars > chars)
+
+    waiting = [root]
+    while waiting:
+        b = waiting.pop()
+        for c in b.children:
+            if not stays(c):
+                pieces[c.start : c.end] = [""] * (c.end - c.start)
+        b.children = [c for c in b.children if stays(c)]
+        waiting.extend(b.children)
+
+
 def _measure(root: _Block) -> list[_Block]:
     """Fill in subtree counts, densities, and for each block its subtree's best sum."""
     blocks = _post_order(root)
@@ -194,6 +228,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root, pieces = _parse(page)
+    _leave_out_boilerplate(root, pieces)
     _measure(root)
     node, threshold, whole = root.best, math.inf, None
     while node is not None:

@@ -71,6 +71,18 @@ def test_main_text_keeps_headings_and_short_parts():
     assert main_text.main_text(f"<body><div><h1>Title</h1><div>{body}</div></div></body>") == f"Title {text}"
 
 
+def test_main_text_in_elements_named_like_boilerplate():
+    body = "".join(f"<p>Paragraph {i} tells a good deal more about the matter, in many plain words.</p>" for i in range(10))
+    text = " ".join(re.findall("<p>(.*?)</p>", body))
+    side = "<div class=sidebar><p>Beside the matter.</p></div>"
+    for wrapper in ("class='site-content has-sidebar'", "class=elementor-widget-container", "id=social"):
+        for inner, found in ((f"<article>{body}</article>", text), (f"<h1>Title</h1>{body}", f"Title {text}"), (body, text)):
+            assert main_text.main_text(f"<body><div {wrapper}>{inner}{side}</div></body>") == found
+    comments = f"<div class=comments><article class=comment>{body * 2}</article></div>"
+    assert main_text.main_text(f"<body><article>{body}</article>{comments}</body>") == text
+    assert main_text.main_text(f"<body><article>{body}<p>On<span class=ad>ad</span>ly.</p></article></body>") == f"{text} Only."
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = [("net", "/", "block"), ("example.net", "/en", "allow"), ("Example.net", "/en/x", "block"), (None, "/", "block")]
     urls = {
