@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (
     decontamination,
+    divergence,
     exact_dedup,
     main_text,
     near_dedup,
     packing,
+    sharding,
     substring_dedup,
     toxicity,
     url_filter,
@@ -99,3 +101,22 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address may be used."""
     return url_filter.judge_urls(table(spark, root, "pages"), spark.sql(URL_RULES))
+
+
+def training_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in shards that all match the mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    sized = table(spark, root, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + F.lit(1).cast("long")).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        "source",
+    )
+    return sharding.interleave(sized).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are from one another, and by which terms."""
+    return divergence.source_divergence(table(spark, root, "documents"))
