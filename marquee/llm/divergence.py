@@ -56,12 +56,13 @@ BEYOND = -1
 
 def _term_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Occurrences of each term and number of its texts, per language and source."""
-    texts = pc.ascii_lower(batch.column("text").cast(pa.large_string()))
-    found = pc.split_pattern_regex(texts, NO_LETTERS)
-    terms = pc.list_flatten(found).dictionary_encode()
+    found = pc.split_pattern_regex(batch.column("text").cast(pa.large_string()), NO_LETTERS)
+    spelled = pc.list_flatten(found).dictionary_encode()
+    lowered = pc.ascii_lower(spelled.dictionary).dictionary_encode()
+    term = lowered.indices.to_numpy()[spelled.indices.to_numpy()]
     text = pc.list_parent_indices(found).to_numpy().astype(np.int64)
-    n = max(1, len(terms.dictionary))
-    pairs, times = np.unique(text * n + terms.indices.to_numpy(), return_counts=True)
+    n = max(1, len(lowered.dictionary))
+    pairs, times = np.unique(text * n + term, return_counts=True)
     groups = pd.MultiIndex.from_arrays([batch.column(c).to_pylist() for c in ("lang", "source")])
     group, names = groups.factorize()
     cells, cell = np.unique(group[pairs // n].astype(np.int64) * n + pairs % n, return_inverse=True)
@@ -69,7 +70,7 @@ def _term_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
     counted = pa.RecordBatch.from_arrays(
         [
             *(pa.array(names.get_level_values(i).to_numpy(dtype=object)[owner], pa.string()) for i in range(2)),
-            terms.dictionary.take(pa.array(cells % n)).cast(pa.string()),
+            lowered.dictionary.take(pa.array(cells % n)).cast(pa.string()),
             pa.array(np.bincount(cell, times, minlength=len(cells)).astype(np.int64)),
             pa.array(np.bincount(cell, minlength=len(cells)).astype(np.int64)),
         ],

@@ -45,6 +45,9 @@ ROW_BLOCK, ANCHOR_BLOCK = 16_384, 512
 CHUNK = 2_048
 """Rows of a block that are estimated at a time."""
 
+TILE = 256
+"""Rows whose bits are counted at a time, few enough for a processor's cache."""
+
 _CODED = "vec_id long, label long, vector binary, codes binary, scales binary, length double, rest double"
 
 
@@ -84,6 +87,16 @@ class Block:
         self.length, self.rest = rows["length"].to_numpy(), rows["rest"].to_numpy()
 
 
+def _hits(planes: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
+    """Sum of each anchor's levels where a code has a bit; ``planes`` are the levels' bits, highest first."""
+    hits = np.zeros((len(planes[0]), len(codes)), dtype=np.int32)
+    for plane in planes:
+        hits <<= 1
+        for word in range(codes.shape[1]):
+            hits += np.bitwise_count(plane[:, word, None] & codes[:, word])
+    return hits
+
+
 def intervals(anchors: Block, rows: Block, part: slice) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of the products of every anchor with some rows, without their vectors."""
     size = anchors.vectors.shape[1]
@@ -96,14 +109,12 @@ def intervals(anchors: Block, rows: Block, part: slice) -> tuple[np.ndarray, np.
         step = 2 * reach / (2**ANCHOR_BITS - 1)
         levels = np.rint((turned + reach) / step).astype(np.int64)
         missed = np.linalg.norm(turned - (levels * step - reach), axis=1)[:, None]
-        code, hits = codes[:, k], np.zeros(estimate.shape, dtype=np.int32)
-        for b in range(ANCHOR_BITS):
-            plane = _packed((levels >> b & 1).astype(bool))
-            for word in range(code.shape[1]):
-                hits += np.left_shift(np.bitwise_count(plane[:, word, None] & code[:, word]), b, dtype=np.int32)
-        ones = np.bitwise_count(code).sum(axis=1, dtype=np.int64)
-        product = step * (2 * hits - levels.sum(axis=1)[:, None]) - reach * (2 * ones - size)
-        estimate += scales[:, k] * product
+        planes = [_packed((levels >> b & 1).astype(bool)) for b in reversed(range(ANCHOR_BITS))]
+        ones = np.bitwise_count(codes[:, k]).sum(axis=1, dtype=np.int64)
+        for at in range(0, len(codes), TILE):
+            tile = slice(at, at + TILE)
+            product = 2 * step * _hits(planes, codes[tile, k]) - step * levels.sum(axis=1)[:, None] - reach * (2 * ones[tile] - size)
+            estimate[:, tile] += scales[tile, k] * product
         slack += scales[:, k] * (np.sqrt(size) * missed)
     slack += 1e-9 * rows.length[part] * anchors.length[:, None] + 1e-6  # rounding
     return estimate - slack, estimate + slack

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +139,16 @@ def test_divergence_equals_brute_force(spark):
     assert divergence.source_divergence(table.limit(0)).isEmpty()
 
 
+def test_terms_are_counted_in_slices_of_a_table():
+    texts = ["One two", "TWO two three", None, "ÉTÉ Été", "One's"]
+    whole = pa.RecordBatch.from_pydict({"lang": ["en"] * 5, "source": ["s"] * 5, "text": texts})
+    for i, j in ((1, 2), (1, 5), (4, 5)):
+        got = {(r["term"], r["n"], r["docs"]) for r in divergence._term_counts(whole.slice(i, j - i)).to_pylist()}
+        found = [re.findall(r"[^\W\d_]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts[i:j]]
+        n, docs = Counter(t for f in found for t in f), Counter(t for f in found for t in set(f))
+        assert got == {(t, n[t], docs[t]) for t in n}
+
+
 def test_equal_subtrees_are_one_node():
     counts = np.zeros((50, 64), dtype=np.int64)
     counts[7, 3] = 2
