@@ -115,7 +115,7 @@ def _typed_film_columns(present) -> list:
         elif c == "release_year":
             out.append(year_value(c).alias(c))
         else:
-            out.append(F.col(c))
+            out.append(F.col(f"`{c}`"))
     return out
 
 

@@ -1,17 +1,7 @@
 """Jobs that write the lake: raw tables, curated KPIs, incremental loads.
 
-Zone layout under a lake root (any Hadoop-compatible URI)::
-
-    landing/films, landing/ratings      unchanged copies + JSON manifests
-    raw/movies/kaggle                   clean film table
-    raw/movies/imdb                     clean ratings table
-    curated/kpi_roi/...                 the seven KPI tables
-    curated/kpi_temporada/...
-    curated/kpi_directores/...
-    curated/kpi_arranque/...
-
-Every full-refresh output is replaced as a whole (Spark's overwrite save
-mode), so rerunning after a failure leaves the outputs of one full run.
+A full refresh writes every table anew and publishes them together as its last
+step (see ``plans.lake``), so a run that fails or is stopped changes nothing.
 Row counts are taken with ``observe`` during the writes, never with an
 extra scan.
 """
@@ -19,21 +9,24 @@ extra scan.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from marquee.functions.numbers import rating_value
 from marquee.operators import cleaning
 from marquee.operators.latest import latest_per_key
 from marquee.plans import kpis
+from marquee.plans.lake import CURATED_PATHS, Lake, new_refresh, publish
 from marquee.plans.latest import LATEST_COLUMNS, LATEST_ORDER, latest_film_figures
 from marquee.session import path_exists
+from marquee.sources.csv_files import header_names, scan_landed
 from marquee.sources.landed_csv import files_lacking, read_landed_rows
-from marquee.sources.landing import csv_files, land_files
+from marquee.sources.landing import csv_files, file_headers, land_files
 from marquee.sources.tables import (
     FILM_COLUMNS,
     RATINGS_COLUMNS,
@@ -44,15 +37,6 @@ from marquee.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-CURATED_PATHS = {
-    "film_revenue": "kpi_roi/revenue_por_pelicula",
-    "genre_roi": "kpi_roi/roi_por_genero",
-    "season_sales": "kpi_temporada/ventas_por_temporada",
-    "top_films": "kpi_temporada/top_peliculas",
-    "director_ranking": "kpi_directores/ranking_directores",
-    "film_opening": "kpi_arranque/arranque_por_pelicula",
-    "genre_opening": "kpi_arranque/arranque_por_genero",
-}
 REVENUE_TIES = [c for c in kpis.FILM_REVENUE_COLUMNS if c != "global_box_office"]
 OPENING_TIES = [c for c in kpis.FILM_OPENING_COLUMNS if c != "ratio_arranque"]
 # Sort order each curated table is written in (readers must not rely on it).
@@ -68,31 +52,6 @@ CURATED_ORDER = {
 }
 
 
-@dataclass(frozen=True)
-class Lake:
-    """Paths of the three zones under one root."""
-
-    root: str
-
-    @property
-    def landing(self) -> str:
-        return f"{self.root.rstrip('/')}/landing"
-
-    @property
-    def raw_films(self) -> str:
-        return f"{self.root.rstrip('/')}/raw/movies/kaggle"
-
-    @property
-    def raw_ratings(self) -> str:
-        return f"{self.root.rstrip('/')}/raw/movies/imdb"
-
-    def curated(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/curated/{CURATED_PATHS[name]}"
-
-    def quarantine(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/quarantine/{name}"
-
-
 def write_table(df: DataFrame, path: str, order=None, mode: str = "overwrite") -> int:
     """Write a Parquet table (replacing it) and return the rows written.
 
@@ -109,10 +68,14 @@ def write_table(df: DataFrame, path: str, order=None, mode: str = "overwrite") -
 
 
 def clean_films_job(spark: SparkSession, feed: DataFrame, lake: Lake, further=()) -> int:
-    """Write the clean film table to the raw zone; log rows read and written."""
+    """Write the clean film table to the raw zone; log rows read and written.
+
+    Of the ``further`` columns, which are kept, ``roi`` becomes a number.
+    """
     read_obs = Observation()
     observed = feed.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    written = write_table(cleaning.clean_films(observed, further), lake.raw_films)
+    films = cleaning.if_present(cleaning.clean_films(observed, further), "roi", lambda f: f.withColumn("roi", rating_value("roi")))
+    written = write_table(films, lake.raw_films)
     log.info("clean films: %d rows read, %d rows written", read_obs.get["rows"], written)
     return written
 
@@ -204,7 +167,7 @@ def refresh_zones(spark: SparkSession, source_root: str, lake_root: str, paralle
     _check_outside(lake_root, source_root)
     ratings = _unless_empty(read_rating_feed(spark, source_root))
     sources = (read_landing_files(spark, source_root), read_film_feed(spark, source_root), ratings)
-    return _refresh(spark, *sources, Lake(lake_root), parallel_jobs)
+    return _refresh(spark, *sources, lake_root, parallel_jobs)
 
 
 def _unless_empty(df: DataFrame | None) -> DataFrame | None:
@@ -220,7 +183,7 @@ def refresh_recorded(
     repeating a run records it once and leaves earlier runs alone. Logs a
     warning for each output with fewer rows than in the run before.
     """
-    counts = _refresh(spark, landing, feed, _unless_empty(rating_feed), Lake(lake_root), parallel_jobs=4)
+    counts = _refresh(spark, landing, feed, _unless_empty(rating_feed), lake_root, parallel_jobs=4)
     counts.select("output", "rows").coalesce(1).write.mode("overwrite").parquet(f"{history}/run_year={run_year}")
     for row in read_refresh_history(spark, history).where((F.col("run_year") == run_year) & F.col("shrunk")).collect():
         log.warning("%s shrank from %d to %d rows", row["output"], row["previous_rows"], row["rows"])
@@ -248,7 +211,7 @@ def refresh_from_files(spark: SparkSession, landing: DataFrame, lake_root: str,
     rated = landing.where("source = 'ratings'")
     feed = read_landed_rows(landing.where("source = 'films'"), FILM_COLUMNS)
     ratings = None if rated.isEmpty() else read_landed_rows(rated, RATINGS_COLUMNS)
-    return _refresh(spark, landing, feed, ratings, Lake(lake_root), parallel_jobs)
+    return _refresh(spark, landing, feed, ratings, lake_root, parallel_jobs)
 
 
 def refresh_from_csv(
@@ -256,24 +219,35 @@ def refresh_from_csv(
 ) -> DataFrame:
     """Full refresh from folders of CSV files: landing, raw tables, curated KPIs.
 
-    Headers may differ between files: columns are matched by name, extra ones
-    are left out and absent ones are NULL. Film files need a title, a genre
-    and a release year; a file without them, or with two columns of one name,
-    fails the run before anything is written. Returns what
-    :func:`refresh_zones` returns.
+    Headers may differ between files: columns are matched by name and absent
+    ones are NULL. Further columns are kept in the clean film table, as text but
+    for ``roi``, and rows that differ in them are no copies. Film files need a
+    title, a genre and a release year; a file without them, or with two columns
+    of one name, fails the run before anything is written. Large files are read
+    by many tasks. Returns what :func:`refresh_zones` returns.
     """
     landing = csv_files(spark, films_path, "films")
     _check_outside(lake_root, films_path)
     if ratings_path:
         _check_outside(lake_root, ratings_path)
         landing = landing.unionByName(csv_files(spark, ratings_path, "ratings"))
-    unusable = files_lacking(landing, {"films": ["title", "genre", "release_year"], "ratings": ["title"]})
-    names = [r["file_name"] for r in unusable.select("file_name").limit(5).collect()]
-    if names:
-        raise ValueError(f"files with missing or repeated columns, among them {', '.join(names)}")
-    feed = read_landed_rows(landing.where("source = 'films'"), FILM_COLUMNS)
-    ratings = read_landed_rows(landing.where("source = 'ratings'"), RATINGS_COLUMNS) if ratings_path else None
-    return _refresh(spark, landing, feed, ratings, Lake(lake_root), parallel_jobs)
+    headers = file_headers(landing).where("header is not null").groupBy("source", "header").agg(F.min("file_name").alias("file_name"))
+    needed = {"films": {"title", "genre", "release_year"}, "ratings": {"title"}}
+    unusable = []
+    for row in headers.toLocalIterator():
+        names = header_names(row["header"])
+        if len(set(names)) < len(names) or not needed[row["source"]] <= set(names):
+            unusable.append(row["file_name"])
+    if unusable:
+        raise ValueError(f"files with missing or repeated columns, among them {', '.join(sorted(unusable)[:5])}")
+
+    def films(lake: Lake) -> DataFrame:
+        return scan_landed(spark, lake.landing, "films", FILM_COLUMNS)
+
+    def ratings(lake: Lake) -> DataFrame:
+        return scan_landed(spark, lake.landing, "ratings", RATINGS_COLUMNS)
+
+    return _refresh(spark, landing, films, ratings if ratings_path else None, lake_root, parallel_jobs)
 
 
 def _check_outside(lake_root: str, source_root: str) -> None:
@@ -282,19 +256,42 @@ def _check_outside(lake_root: str, source_root: str) -> None:
 
 
 def _refresh(
-    spark: SparkSession, landing: DataFrame, feed: DataFrame, rating_feed: DataFrame | None, lake: Lake, parallel_jobs: int
+    spark: SparkSession,
+    landing: DataFrame,
+    feed: DataFrame | Callable[[Lake], DataFrame],
+    rating_feed: DataFrame | Callable[[Lake], DataFrame] | None,
+    lake_root: str,
+    parallel_jobs: int,
 ) -> DataFrame:
+    """Write all tables of a refresh, then publish them.
+
+    Feeds are given as tables, or as functions that read what was landed.
+    """
+    if landing.where("source = 'films'").select("source").isEmpty():
+        raise FileNotFoundError("no landed film files; a refresh needs them")
+    refresh, lake = new_refresh(lake_root)
+
     def land(source: str) -> tuple[int, bool]:
         manifest, skipped = land_files(landing, source, lake.landing)
-        if skipped and source == "films":
-            raise FileNotFoundError("no landed film files; a refresh needs them")
         return (0 if skipped else manifest.count()), skipped
 
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+    with ThreadPoolExecutor(max_workers=max(2, parallel_jobs)) as pool:
         films_landed = pool.submit(land, "films")
         ratings_landed = pool.submit(land, "ratings")
-        films_cleaned = pool.submit(clean_films_job, spark, feed, lake)
-        ratings_cleaned = pool.submit(clean_ratings_job, spark, rating_feed, lake)
+
+        def clean_films() -> int:
+            if isinstance(feed, DataFrame):
+                return clean_films_job(spark, feed, lake)
+            films_landed.result()
+            rows = feed(lake)
+            return clean_films_job(spark, rows, lake, [F.col(f"`{c}`") for c in rows.columns if c not in cleaning.CLEAN_FILM_COLUMNS])
+
+        def clean_ratings() -> int | None:
+            if rating_feed is None or isinstance(rating_feed, DataFrame):
+                return clean_ratings_job(spark, rating_feed, lake)
+            return clean_ratings_job(spark, None if ratings_landed.result()[1] else rating_feed(lake), lake)
+
+        films_cleaned, ratings_cleaned = pool.submit(clean_films), pool.submit(clean_ratings)
         results: list[tuple[str, int, bool]] = [
             ("manifest_films", *films_landed.result()),
             ("manifest_ratings", *ratings_landed.result()),
@@ -302,16 +299,29 @@ def _refresh(
         ]
         rated = ratings_cleaned.result()
         results.append(("clean_ratings", rated or 0, rated is None))
-
-        films = spark.read.parquet(lake.raw_films)
-        reports = [pool.submit(r, films, lake) for r in (roi_report, season_report, director_report, opening_report)]
-        counts: dict[str, int] = {}
-        for report in reports:
-            counts.update(report.result())
+        counts = _write_reports(spark, lake, pool)
+    publish(spark, lake_root, refresh, with_ratings=rated is not None)
     results.extend((name, counts[name], False) for name in CURATED_PATHS)
     return spark.createDataFrame(results, REFRESH_SCHEMA)
 
 
+def _write_reports(spark: SparkSession, lake: Lake, pool: ThreadPoolExecutor) -> dict[str, int]:
+    """All seven curated tables from the written film table; rows per table."""
+    films = spark.read.parquet(lake.raw_films)
+    reports = [pool.submit(r, films, lake) for r in (roi_report, season_report, director_report, opening_report)]
+    return {name: rows for report in reports for name, rows in report.result().items()}
+
+
+def refresh_films(spark: SparkSession, feed: DataFrame, lake_root: str, parallel_jobs: int = 4) -> str:
+    """Write and publish the clean film table and the seven curated tables; the refresh's name."""
+    refresh, lake = new_refresh(lake_root)
+    clean_films_job(spark, feed, lake)
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        _write_reports(spark, lake, pool)
+    publish(spark, lake_root, refresh, with_ratings=False)
+    return refresh
+
+
 # Incremental cleaning ---------------------------------------------------------
 
 RAW_KEY_COLUMNS = [f"raw_{c}" for c in FILM_COLUMNS]

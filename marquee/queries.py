@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.operators import cleaning
 from marquee.operators.quantiles import approx_quantiles
 from marquee.plans import classifier, forecast, history, identity, jobs, kpis, latest, quality, ratings
+from marquee.plans.lake import Lake, current_lake, restore
 from marquee.session import scratch_path
 from marquee.sources import landed_csv
 from marquee.sources.landing import land_files
@@ -40,8 +41,8 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
     return latest.latest_film_figures(read_film_feed(spark, root))
 
 
-def _scratch_lake(spark: SparkSession) -> jobs.Lake:
-    return jobs.Lake(scratch_path(spark, "lake"))
+def _scratch_lake(spark: SparkSession) -> Lake:
+    return Lake(scratch_path(spark, "lake"))
 
 
 def _curated(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -376,8 +377,29 @@ def curated_refresh_history(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_refresh_history(spark, runs)
 
 
-def _clean_lake(spark: SparkSession, root: str) -> tuple[jobs.Lake, DataFrame]:
-    lake = jobs.Lake(scratch_path(spark, "lake"))
+def restore_refresh(spark: SparkSession, root: str, spoiled_from: str = "2026-01-01") -> DataFrame:
+    """Genre returns after going back to the refresh before a bad export.
+
+    The first refresh sees the rows landed before ``spoiled_from``, the second
+    all of them; then the first is restored.
+    """
+    feed, lake = read_film_feed(spark, root), scratch_path(spark, "lake")
+    before = jobs.refresh_films(spark, feed.where(F.col("landed_at") < F.lit(spoiled_from).cast("timestamp_ntz")), lake)
+    jobs.refresh_films(spark, feed, lake)
+    restore(spark, lake, before)
+    return jobs.read_curated(spark, current_lake(spark, lake), "genre_roi")
+
+
+def director_ranking_with_roi(spark: SparkSession, root: str) -> DataFrame:
+    """Director ranking of the landed files with mean returns, a file's own roi column first."""
+    films = kpis.with_own_roi(clean_landed_films_with_extras(spark, root))
+    lake = _scratch_lake(spark)
+    jobs.director_report(films, lake)
+    return jobs.read_curated(spark, lake, "director_ranking")
+
+
+def _clean_lake(spark: SparkSession, root: str) -> tuple[Lake, DataFrame]:
+    lake = Lake(scratch_path(spark, "lake"))
     jobs.clean_films_job(spark, read_film_feed(spark, root), lake)
     return lake, spark.read.parquet(lake.raw_films)
 

@@ -1,72 +1,79 @@
-"""Spark's CSV reader over landed files, with the landed dialect's options.
-
-``read_csv`` is the plain scan of CSV files that share one header: the
-header gives the column names, every column is text unless ``infer_types``
-is set (inference costs an extra pass over the data), quoted fields may
-hold line breaks and doubled quotes, and values keep their spaces (Spark
-trims them by default when writing, never when reading). Files whose
-headers differ should go through ``sources.landed_csv`` instead, which
-matches columns per file by name.
+"""Spark's CSV reader over landed files whose headers differ.
+
+Spark's reader applies one list of columns to all the files it reads. Here the
+files are grouped by their header, which the landing manifest keeps, and each
+group is one scan. Names are normalised and the groups are put together by
+name. Large files are split between tasks; only files with line breaks inside
+quoted fields, which the manifest marks, are read by one task each, as streams.
+
+Every column is text and keeps its spaces. ``sources.landed_csv`` gives the
+same rows for files that are held as text in a table.
 """
 
 from __future__ import annotations
 
+import csv
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.cleaning import normalize_headers
-from marquee.sources.landed_csv import csv_records, normalised_names
-from marquee.sources.landing import land_files
+from marquee.sources.landing import READING_SCHEMA, land_files, read_manifest, zone_paths
 from marquee.sources.tables import FILM_COLUMNS
 
+log = logging.getLogger(__name__)
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False, schema=None) -> DataFrame:
-    """Spark's CSV scan of files sharing one header (see the module notes)."""
+
+def read_csv(spark: SparkSession, paths: list[str] | str, columns: list[str], spans_lines: bool = False) -> DataFrame:
+    """Spark's scan of CSV files that share one header, with ``columns`` as names."""
     reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
+        spark.read.schema(", ".join(f"`{c.replace('`', '``')}` string" for c in columns))
+        .option("header", True)
+        .option("multiLine", spans_lines)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
     )
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", infer_types)
-    df = reader.csv(path)
-    return df.withColumn("source_path", F.col("_metadata.file_path"))
+    return reader.csv(paths)
 
 
-def landed_csv_scan(files: DataFrame, landing_root: str, columns=None) -> DataFrame:
-    """Land files and read them back with Spark's CSV reader, header by header.
-
-    ``files`` are ``landing_files`` rows of one source. Spark's reader takes
-    one header for all the files it reads, so files are grouped by their
-    header line (a small set of spellings, collected to pick the groups),
-    each group is landed in its own folder and read with that header, names
-    are normalised, and the wanted columns are taken by name (NULL when a
-    group lacks one). The header is the first record that is not blank, as for
-    the reader; files whose normalised names collide are left out.
+def header_names(header: str) -> list[str]:
+    """Normalised names of a header record: trimmed, lower-cased, spaces to ``_``."""
+    (names,) = csv.reader([header.removeprefix("﻿")], strict=False) if header else ([],)
+    return [n.strip(" ").lower().replace(" ", "_") for n in names]
+
+
+def scan_landed(spark: SparkSession, landing_root: str, source: str, columns=()) -> DataFrame:
+    """All rows of a source's landed copies, matched by column name.
+
+    The result has ``columns`` first, NULL where a file lacks one, then every
+    further column of any file. Files with two columns of one name are left out
+    and logged. The driver holds each copy's path, as Spark's own file listing does.
     """
+    entries = read_manifest(spark, zone_paths(landing_root, source)[1], READING_SCHEMA).where("encabezado is not null")
+    path = F.col("landing_path")
+    groups = entries.groupBy("encabezado", "multilinea").agg(F.sort_array(F.collect_list(path)).alias("paths")).collect()
+    scans, names = [], list(columns)
+    for group in sorted(groups, key=lambda g: (g["encabezado"], g["multilinea"])):
+        found = header_names(group["encabezado"])
+        if len(set(found)) < len(found):
+            log.warning("%d %s files left out for repeated column names, among them %s", len(group["paths"]), source, group["paths"][0])
+            continue
+        named = [n or f"_{i}" for i, n in enumerate(found)]
+        scans.append(read_csv(spark, group["paths"], named, group["multilinea"]))
+        names += [n for n in found if n and n not in names]
+    rows = spark.createDataFrame([], ", ".join(f"`{c.replace('`', '``')}` string" for c in names) or "title string")
+    for scan in scans:
+        known = [F.col(f"`{c}`") if c in scan.columns else F.lit(None).cast("string").alias(c) for c in names]
+        rows = rows.unionByName(scan.select(*known))
+    return rows
+
+
+def landed_csv_scan(files: DataFrame, landing_root: str, columns=None) -> DataFrame:
+    """Land film files that are held as text and scan the copies; ``columns`` default to the film columns."""
     columns = list(columns or FILM_COLUMNS)
-    spark = files.sparkSession
-    names = normalised_names(F.col("__header"))
-    keyed = files.withColumn("__header", F.get(csv_records(F.col("content")), F.lit(0)))
-    keyed = keyed.where(F.size(F.array_distinct(names)) == F.size(names))
-    headers = [r["__header"] for r in keyed.select("__header").distinct().collect()]
-    parts = []
-    for i, h in enumerate(sorted(h for h in headers if h)):
-        group_root = f"{landing_root.rstrip('/')}/header_group={i}"
-        land_files(keyed.where(F.col("__header") == h).drop("__header"), "films", group_root)
-        df = read_csv(spark, f"{group_root}/films/files")
-        df = df.toDF(*[c.replace("\ufeff", "") for c in df.columns])
-        df = normalize_headers(df)
-        names = df.columns[:-1]
-        parts.append(df.select(*[(F.col(c) if c in names else F.lit(None).cast("string")).alias(c) for c in columns], "source_path"))
-    if not parts:
-        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns) + ", source_path string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    _, skipped = land_files(files, "films", landing_root)
+    if skipped:
+        return files.sparkSession.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+    return scan_landed(files.sparkSession, landing_root, "films", columns).select(*columns)

@@ -38,7 +38,7 @@ from marquee.operators import cleaning
 from marquee.plans.jobs import merge_latest
 from marquee.plans.latest import LATEST_COLUMNS, LATEST_SCHEMA, latest_film_figures
 from marquee.session import path_exists
-from marquee.sources.landing import MANIFEST_SCHEMA, manifest_rows, write_file_copies, zone_paths
+from marquee.sources.landing import MANIFEST_SCHEMA, land_copies, zone_paths
 from marquee.sources.tables import FILM_COLUMNS
 
 FILM_FEED_SCHEMA = (
@@ -235,9 +235,7 @@ def land_files_stream(files: DataFrame, landing_root: str, checkpoint: str, trig
             if part.isEmpty():
                 continue
             files_folder, manifest_folder = zone_paths(landing_root, source)
-            write_file_copies(part, files_folder, replace=False)
-            entries = manifest_rows(part, source, files_folder)
-            entries.write.mode("overwrite").json(f"{manifest_folder}/batch_id={batch_id}")
+            land_copies(part, source, files_folder, f"{manifest_folder}/batch_id={batch_id}")
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     return _start(writer, trigger)

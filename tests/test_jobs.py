@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import io
 import os
 import tempfile
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from marquee import queries
 from marquee.operators.cleaning import clean_films
 from marquee.plans import jobs
+from marquee.plans.lake import current_lake, published_refreshes, restore
 from marquee.plans.latest import latest_film_figures
-from marquee.sources.landing import land_files
+from marquee.sources.csv_files import scan_landed
+from marquee.sources.landing import READING_SCHEMA, copy_stream, csv_files, land_files, read_manifest
 from tests.conftest import assert_same_rows
 from tests.helpers import LANDING_DDL, T0, feed_df, feed_rows, film
 
@@ -112,12 +115,12 @@ def test_refresh_zones_counts_match_queries(spark, sf0001):
     assert {k: v[0] for k, v in result.items()} == expected
     assert not any(s for s, in [(v[1],) for v in result.values()])
     # KPI tables are read back from the raw zone, sorted as written.
-    top = spark.read.parquet(jobs.Lake(lake).curated("top_films"))
+    top = spark.read.parquet(current_lake(spark, lake).curated("top_films"))
     assert top.count() == 100
     # A second run replaces every output.
     again = {r.output: r.rows for r in jobs.refresh_zones(spark, sf0001, lake).collect()}
     assert again == {k: v[0] for k, v in result.items()}
-    assert spark.read.parquet(jobs.Lake(lake).raw_films).count() == expected["clean_films"]
+    assert spark.read.parquet(current_lake(spark, lake).raw_films).count() == expected["clean_films"]
 
 
 def test_refresh_rejects_lake_inside_source(spark, sf0001):
@@ -151,10 +154,10 @@ def test_refresh_from_a_folder_of_csv_files(spark):
     assert result["manifest_films"] == (2, False) and result["clean_films"] == (2, False)
     assert result["clean_ratings"] == (0, True)
     assert set(jobs.CURATED_PATHS) <= set(result)
-    films = {r.title: r for r in spark.read.parquet(jobs.Lake(lake).raw_films).collect()}
+    films = {r.title: r for r in spark.read.parquet(current_lake(spark, lake).raw_films).collect()}
     assert films["One"].global_box_office == 300.0 and films["One"].director is None
     assert films["Three, Four"].director == "Ann" and films["Three, Four"].imdb_rating is None
-    (roi,) = jobs.read_curated(spark, jobs.Lake(lake), "genre_roi").collect()
+    (roi,) = jobs.read_curated(spark, current_lake(spark, lake), "genre_roi").collect()
     assert (roi.genre, roi.peliculas) == ("Drama", 1)
 
 
@@ -167,6 +170,117 @@ def test_csv_files_without_a_needed_column_fail(spark):
     assert not os.listdir(lake)
 
 
+def _write_files(folder, files):
+    for name, content in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(content)
+
+
+def test_refresh_keeps_further_columns_and_a_files_own_roi(spark):
+    # Made-up exports: one with its own figures for the return, one with an odd column name.
+    source, lake = fresh_dir(), fresh_dir()
+    header = b"Title,Genre,Director,Release Year,Global Box Office,Production Budget"
+    _write_files(source, {
+        "a.csv": header + b", ROI \nOne,Drama,Ann,2001,300,100,0.5\nTwo,Drama,Ann,2002,300,100,n/a\nOne,Drama,Ann,2001,300,100,1.5\n",
+        "b.csv": header + b",U.S. Distributor\nThree,Drama,Ann,2003,50,100,Z\n",
+        "empty.csv": b"",
+    })
+    result = {r.output: r.rows for r in jobs.refresh_from_csv(spark, source, lake).collect()}
+    assert (result["manifest_films"], result["clean_films"]) == (3, 4)
+    films = spark.read.parquet(current_lake(spark, lake).raw_films)
+    got = {(r["title"], r["roi"], r["u.s._distributor"]) for r in films.collect()}
+    assert got == {("One", 0.5, None), ("One", 1.5, None), ("Two", None, None), ("Three", None, "Z")}
+    (ann,) = jobs.read_curated(spark, current_lake(spark, lake), "director_ranking").collect()
+    assert (ann.peliculas, ann.roi_promedio) == (4, 1.0)
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark):
+    source, lake = fresh_dir(), fresh_dir()
+    lines = [f"Film {i},Drama,{1950 + i % 70},{i},{'x' * 50}" for i in range(40_000)]
+    _write_files(source, {"large.csv": ("Title,Genre,Release Year,Global Box Office,Notes\r\n" + "\r\n".join(lines)).encode()})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        assert {r.output: r.rows for r in jobs.refresh_from_csv(spark, source, lake).collect()}["clean_films"] == len(lines)
+        scan = scan_landed(spark, current_lake(spark, lake).landing, "films")
+        assert scan.select(F.spark_partition_id()).distinct().count() >= 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert scan.where("title = 'Film 39999' and notes = repeat('x', 50)").count() == 1
+
+
+def test_copies_are_equal_byte_for_byte(spark):
+    # Made-up contents: no text at all, invalid UTF-8, line breaks cut by a chunk's end.
+    source, lake = fresh_dir(), fresh_dir()
+    files = {"a.csv": b"", "b c+%20.csv": bytes(range(256)) * 3, "c.csv": b'T,G\n"x\ny",1\n', "d.csv": b"T,G\r\na,b\r\n", "e.csv": b"\n\nT"}
+    _write_files(source, files)
+    land_files(csv_files(spark, source, "films"), "films", lake)
+    entries = {r.archivo: r for r in read_manifest(spark, f"{lake}/films/manifest", READING_SCHEMA).collect()}
+    assert set(entries) == set(files)
+    for name, content in files.items():
+        with open(f"{entries[name].landing_path}/part-0.txt", "rb") as f:
+            assert f.read() == content
+        lines = content.count(b"\n") + (content[-1:] not in (b"", b"\n"))
+        assert entries[name].filas_aprox == max(0, lines - 1)
+    assert [entries[f"{n}.csv"].encabezado for n in "acde"] == [None, "T,G", "T,G", "T"]
+    assert [entries[f"{n}.csv"].multilinea for n in "acde"] == [False, True, False, False]
+
+
+@pytest.mark.parametrize("size", [1, 3, 7, 100])
+def test_facts_do_not_depend_on_chunks(size):
+    cases = {
+        b'a,"b\nc"\n1\n': True,
+        b'a,"b ""q"", c"\n"x",2\n': False,
+        b"a\rb\n": True,
+        b"a\r\nb\r\n": False,
+        b'5" x,7\n"a",""\n': False,
+        b'x\n"open': False,
+    }
+    for text, spans in cases.items():
+        out = io.BytesIO()
+        facts = copy_stream([text[i : i + size] for i in range(0, len(text), size)], out)
+        assert out.getvalue() == text
+        assert facts.lines == text.count(b"\n") + (text[-1:] != b"\n")
+        assert facts.spans_lines == spans
+
+
+def test_failed_refresh_leaves_the_published_tables(spark, monkeypatch):
+    lake = fresh_dir()
+    feed = _small_feed(spark)
+    first = jobs.refresh_films(spark, feed.where("source_file = 'f1.csv'"), lake)
+    before = jobs.read_curated(spark, current_lake(spark, lake), "film_revenue").collect()
+
+    def fails(*_):
+        raise OSError("made up: the storage went away")
+
+    monkeypatch.setattr(jobs, "season_report", fails)
+    with pytest.raises(OSError):
+        jobs.refresh_films(spark, feed, lake)
+    monkeypatch.undo()
+    assert jobs.read_curated(spark, current_lake(spark, lake), "film_revenue").collect() == before
+    second = jobs.refresh_films(spark, feed, lake)
+    assert len(jobs.read_curated(spark, current_lake(spark, lake), "film_revenue").collect()) > len(before)
+    for _ in range(2):  # the second time changes nothing
+        restore(spark, lake, first)
+        assert jobs.read_curated(spark, current_lake(spark, lake), "film_revenue").collect() == before
+    restore(spark, lake, second)
+    assert [r.refresh for r in published_refreshes(spark, lake).orderBy("n").collect()] == [first, second, first, second]
+    with pytest.raises(ValueError):
+        restore(spark, lake, "unknown")
+
+
+def test_refresh_without_ratings_keeps_the_former_ones(spark):
+    lake = fresh_dir()
+    files = [(1, "films", "a.csv", T0, "Title,Genre,Release Year\nA,B,2000\n"), (2, "ratings", "r.csv", T0, "Title,Rating\nA,5\n")]
+    landing = spark.createDataFrame(files, LANDING_DDL)
+    jobs.refresh_from_files(spark, landing, lake)
+    jobs.refresh_from_files(spark, landing.where("file_id = 1"), lake)
+    assert spark.read.parquet(current_lake(spark, lake).raw_ratings).count() == 1
+    with pytest.raises(FileNotFoundError):
+        jobs.refresh_from_files(spark, landing.where("file_id = 2"), lake)
+    assert published_refreshes(spark, lake).count() == 2 and len(os.listdir(f"{lake}/refreshes")) == 2
+
+
 def test_upsert_cuts_reach_the_scan(spark, sf0001):
     feed = spark.read.parquet(os.path.join(sf0001, "film_feed.parquet"))
     plan = feed.where(F.col("landed_at") <= jobs._landing_time(1_720_000_000_000_001))._jdf.queryExecution().toString()
