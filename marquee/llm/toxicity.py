@@ -6,8 +6,9 @@ name in its place, and the fit is penalised by how much that changes the
 sentence's score. Neutral mentions of a group that is often attacked then
 keep a low score.
 
-The fit takes a bounded sample of the labelled rows, ``SAMPLE_ROWS``; scoring
-takes every row and every whole text.
+The fit takes a bounded sample of the labelled rows, ``SAMPLE_ROWS``, in one task
+on an executor; scoring takes every row and every whole text. The terms that name
+groups are English by default; ``groups`` takes those of other languages.
 
 Defined results: null and empty texts get the score of a text without any
 known word; with no labelled row, or only one label, every score is that
@@ -80,13 +81,13 @@ def _rows(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _telling_features(batches: list[pa.RecordBatch], toxic: np.ndarray) -> np.ndarray:
     """Features whose share of texts differs most surely between the labels."""
-    cells = 1 << 22
+    cells = 1 << 21
     counts = np.zeros((2, cells), dtype=np.int32)
     for repeat in (False, True):
         picked, at = [], 0
         for batch in batches:
             owner, found = _features(batch.column("text"))
-            cell = (found >> np.uint64(42)).astype(np.int64)
+            cell = (found >> np.uint64(43)).astype(np.int64)
             if repeat:
                 picked.append(np.unique(found[score[cell] > 0]))
             else:
@@ -95,7 +96,7 @@ def _telling_features(batches: list[pa.RecordBatch], toxic: np.ndarray) -> np.nd
                 np.add.at(counts, (label, seen % cells), 1)
             at += batch.num_rows
         if not repeat:
-            n = np.maximum(np.bincount(toxic, minlength=2), 1)[:, None]
+            n = np.maximum(np.bincount(toxic, minlength=2), 1).astype(np.float32)[:, None]
             share = counts / n
             pooled = (counts.sum(axis=0) + 1) / n.sum()
             score = np.abs(share[1] - share[0]) / np.sqrt(pooled * (1 / n[0] + 1 / n[1]))
@@ -183,11 +184,24 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
+def train(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, groups: Sequence[Sequence[str]] = IDENTITY_TERMS
+) -> Model:
     """Fit on labelled texts that are not held out; ``labels`` has doc_id and toxic."""
+
+    def fit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(pa.Table.from_batches(batches, schema), groups)
+        values = [pa.array([v], t) for v, t in ((model.features.tobytes(), pa.binary()), (model.weights.tobytes(), pa.binary()), (model.bias, pa.float64()))]
+        yield pa.RecordBatch.from_arrays(values, ["features", "weights", "bias"])
+
+    schema = pa.schema([("text", pa.string()), ("toxic", pa.int64())])
     known = labels.where("toxic in (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows)
-    return fit(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").toArrow())
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select(F.col("text").cast("string"), F.col("toxic").cast("long"))
+    fitted = rows.repartition(1).mapInArrow(fit_all, "features binary, weights binary, bias double").first()
+    if fitted is None:  # no labelled text
+        return fit(schema.empty_table(), groups)
+    return Model(np.frombuffer(fitted["features"], np.uint64), np.frombuffer(fitted["weights"], np.float64), fitted["bias"])
 
 
 def score_documents(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
