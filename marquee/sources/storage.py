@@ -19,10 +19,11 @@ SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def complete_path(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and host that Spark takes for it."""
+    """``path`` with the scheme and host that Spark takes for it; local paths stay as they are."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return system.makeQualified(hadoop).toString()
+    complete = system.makeQualified(hadoop).toString()
+    return path if complete.startswith("file:") and path.startswith("/") else complete
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
