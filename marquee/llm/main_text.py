@@ -6,10 +6,11 @@ holds the article; the smallest density on the way from there up to the body
 is the threshold that further parts of the article must reach. Headings next
 to such parts are kept at any density, and so is all of an ``article`` or
 ``main`` element around the densest part. Elements that
-never hold article text (menus, footers, adverts, forms, comments and the
-like) are left out before anything is counted. Where only a class, id or role
-says so, an element stays if it holds an article or the page's main heading,
-or most of the text of a page without an article elsewhere.
+never hold article text (menus, footers, adverts and the like) are left out
+before anything is counted. Where only a class, id or role says so, and for
+forms, which may wrap a whole page, an element stays if it holds an article or
+the page's main heading, or most of the text of a page without an article
+elsewhere. Articles among reader comments do not count.
 
 Defined results: a null or empty page has empty text; unclosed and misnested
 tags are closed as browsers do for paragraphs and list items; character
@@ -21,6 +22,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,8 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"?|'[^']*+'?)*+)>?", re.S
-)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)"
+    r"((?:=\s*+(?:\"[^\"]*+\"?|'[^']*+'?|[^\s>\"'][^\s>]*+)?|[^>=])*+)>?",
+    re.S,
+)  # quotes count only around a whole value
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 RAW = frozenset("script style textarea title noscript iframe xmp template".split())
@@ -42,7 +46,7 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var".split()
 )
 
-NOT_ARTICLE = frozenset("head nav footer aside form button select svg canvas audio video object menu dialog".split())
+NOT_ARTICLE = frozenset("head nav footer aside button select svg canvas audio video object menu dialog".split())
 
 NOT_ARTICLE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal "
@@ -51,16 +55,19 @@ NOT_ARTICLE_NAMES = frozenset(
 )
 """Words in a class, id or role that suggest that an element is no part of the article."""
 
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+"""Words that suggest reader comments, each of which may be an ``article`` element."""
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class _Block:
     """A block element: counts of its whole subtree and its range of text pieces."""
 
-    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "start", "end", "density", "sum", "best", "doubtful")
+    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "start", "end", "density", "sum", "best", "doubtful", "comments")
 
-    def __init__(self, name: str, parent: _Block | None, start: int, doubtful: bool = False) -> None:
-        self.doubtful = doubtful  # named like boilerplate
+    def __init__(self, name: str, parent: _Block | None, start: int, doubtful: bool = False, comments: bool = False) -> None:
+        self.doubtful, self.comments = doubtful, comments  # named like boilerplate, and like reader comments
         self.name, self.parent, self.children, self.start, self.end = name, parent, [], start, start
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
@@ -68,11 +75,12 @@ class _Block:
         self.best = self
 
 
-def _named_like_boilerplate(attributes: str) -> bool:
+def _suspicious_names(attributes: str) -> set[str]:
+    """Words in an element's class, id or role that suggest boilerplate."""
     if not attributes:
-        return False
-    words = (w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower()))
-    return any(w in NOT_ARTICLE_NAMES for w in words)
+        return set()
+    words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
+    return words & NOT_ARTICLE_NAMES
 
 
 def _parse(page: str) -> tuple[_Block, list[str]]:
@@ -80,6 +88,7 @@ def _parse(page: str) -> tuple[_Block, list[str]]:
     root = block = _Block("body", None, 0)
     pieces: list[str] = []
     open_tags: list[tuple[str, _Block | None]] = []  # name and, for a block element, the block around it
+    open_at: defaultdict[str, list[int]] = defaultdict(list)  # depths in open_tags by name
     links = skipped = 0  # open links; depth of open_tags at which left-out content began, plus one
     at = 0
 
@@ -96,6 +105,7 @@ def _parse(page: str) -> tuple[_Block, list[str]]:
         nonlocal block, links, skipped
         while len(open_tags) > depth:
             name, around = open_tags.pop()
+            open_at[name].pop()
             if skipped > len(open_tags):
                 skipped = 0
             if name == "a":
@@ -106,12 +116,8 @@ def _parse(page: str) -> tuple[_Block, list[str]]:
                 block = around
 
     def innermost(names: tuple[str, ...], within: tuple[str, ...] = ()) -> int:
-        for depth in range(len(open_tags) - 1, -1, -1):
-            if open_tags[depth][0] in names:
-                return depth
-            if open_tags[depth][0] in within:
-                break
-        return -1
+        depth, limit = (max((open_at[n][-1] for n in some if open_at[n]), default=-1) for some in (names, within))
+        return depth if depth > limit else -1
 
     while found := _TAG.search(page, at):
         add(page[at : found.start()])
@@ -143,14 +149,16 @@ def _parse(page: str) -> tuple[_Block, list[str]]:
             continue
         if not skipped and (name in NOT_ARTICLE or (name == "header" and innermost(("article", "main")) < 0)):
             skipped = len(open_tags) + 1
-        doubtful = not skipped and _named_like_boilerplate(attributes)
+        suspicious = set() if skipped else _suspicious_names(attributes)
+        doubtful = not skipped and (bool(suspicious) or name == "form")
+        open_at[name].append(len(open_tags))
         if name == "a":
             links += 1
         if name in INLINE and not doubtful:
             open_tags.append((name, None))
         else:
             pieces.append("" if name in INLINE else "\n")
-            inner = _Block(name, block, len(pieces), doubtful)
+            inner = _Block(name, block, len(pieces), doubtful, bool(suspicious & COMMENT_NAMES))
             if not skipped:
                 block.children.append(inner)
             open_tags.append((name, block))
@@ -181,13 +189,13 @@ def _leave_out_boilerplate(root: _Block, pieces: list[str]) -> None:
         article = b.name in ("article", "main") and not b.doubtful
         held[b] = (
             b.chars - b.link_chars + sum(x[0] for x in inner),
-            article + sum(x[1] for x in inner),
+            0 if b.comments else article + sum(x[1] for x in inner),
             (b.name == "h1" and not b.doubtful) + sum(x[2] for x in inner),
         )
     chars, articles, _ = held[root]
 
     def stays(b: _Block) -> bool:
-        if not b.doubtful or b.name in ("article", "main"):
+        if not b.doubtful or (b.name in ("article", "main") and not b.comments):
             return True
         own_chars, own_articles, own_headings = held[b]
         return own_articles > 0 or own_headings > 0 or (not articles and 2 * own_chars > chars)

@@ -25,11 +25,12 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm import bitfilter
 from marquee.session import checkpoint_root
+from marquee.sources.storage import complete_path, locate
 
 FRAME_BYTES = 1 << 18
 """A frame is closed once its records reach this size."""
@@ -37,6 +38,9 @@ FRAME_BYTES = 1 << 18
 BUNDLE_BYTES = 1 << 26
 """A bundle file is closed once its compressed frames reach this size."""
 
+MOST_BLOCKS = 1 << 18
+"""Length limit, in 64-bit blocks, of the filter that keeps single payloads out of the shuffle."""
+
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 
 INDEX_SCHEMA = "page_id long, file string, frame int, frame_start long, frame_bytes long, start long, length long"
@@ -46,10 +50,6 @@ RECORD_SCHEMA = (
 )
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 def record(page: dict) -> bytes:
     """One WARC record; a revisit has no payload, only what identifies it."""
     payload = b"" if page["record_type"] == "revisit" else page["payload"]
@@ -104,7 +104,7 @@ class BundleWriter:
 
     def __init__(self, folder: str, level: int = 3) -> None:
         self.file = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.zst"
-        system, path = _file_system(self.file)
+        system, path = locate(self.file)
         system.create_dir(path.rpartition("/")[0], recursive=True)
         self.out = system.open_output_stream(path, compression=None)
         self.compressor = zstandard.ZstdCompressor(level=level)
@@ -143,7 +143,7 @@ class BundleWriter:
 
 def seek_table(file: str) -> list[tuple[int, int]]:
     """Start and compressed size of every frame of a bundle, from its footer."""
-    system, path = _file_system(file)
+    system, path = locate(file)
     with system.open_input_file(path) as f:
         size = f.size()
         n, _, magic = struct.unpack("<IBI", f.read_at(9, size - 9))
@@ -157,7 +157,7 @@ def seek_table(file: str) -> list[tuple[int, int]]:
 
 
 def read_frame(file: str, start: int, size: int) -> bytes:
-    system, path = _file_system(file)
+    system, path = locate(file)
     with system.open_input_file(path) as f:
         return zstandard.ZstdDecompressor().decompress(f.read_at(size, start))
 
@@ -175,9 +175,14 @@ def _plan_records(pages: DataFrame, smallest_revisit: int) -> DataFrame:
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     groups = hashed.groupBy("sha1").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1")
     groups = groups.checkpoint()  # the join can then split the pages of a very large group over tasks
+    blocks = min(MOST_BLOCKS, 1 << max(10, (groups.count() // 4).bit_length()))
+    repeated = bitfilter.may_contain(bitfilter.build(groups, "sha1", blocks), F.col("sha1"), blocks)
+    tested = hashed.withColumn("repeated", repeated)
+    joined = tested.where("repeated").join(groups, "sha1", "left").select("page_id", "url", "payload", "sha1", "last")
+    single = tested.where("not repeated").select("page_id", "url", "payload", "sha1", F.lit(None).cast("long").alias("last"))
     size = F.octet_length("payload").cast("long")
     again = (size >= smallest_revisit) & (~F.col("page_id").eqNullSafe(F.col("last"))) & F.col("last").isNotNull()
-    return hashed.join(groups, "sha1", "left").select(
+    return joined.unionByName(single).select(
         "page_id",
         "url",
         F.when(again, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
@@ -220,6 +225,7 @@ def write_archives(pages: DataFrame, folder: str, smallest_revisit: int = 0) ->
         if bundle:
             yield index(bundle.close())
 
+    folder = complete_path(pages.sparkSession, folder)
     path = f"{folder.rstrip('/')}/index"
     _plan_records(pages, smallest_revisit).mapInArrow(write, INDEX_SCHEMA).write.parquet(path)
     return pages.sparkSession.read.parquet(path)
@@ -242,5 +248,5 @@ def read_archives(index: DataFrame) -> DataFrame:
                     found = list(parse_records(read_frame(file, start, size)))
                     yield pa.RecordBatch.from_pylist([{n: r[n] for n in names} for r in found], schema=schema)
 
-    files = index.select("file").distinct().repartition("file")
-    return files.mapInArrow(read, RECORD_SCHEMA)
+    files = index.select("file").distinct().checkpoint()
+    return files.repartition(max(1, files.count())).mapInArrow(read, RECORD_SCHEMA)  # a task for each bundle

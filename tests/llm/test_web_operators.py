@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import re
+import time
 
+import pytest
 import zstandard
 
 from marquee.llm import main_text, preferences, url_filter, warc
@@ -115,3 +117,37 @@ def test_preference_pairs_share_their_prompt(spark):
     assert [one.chosen[s.start : s.end] for s in one.chosen_trained] == ["good<|end|>\n"]
     assert [one.rejected[s.start : s.end] for s in one.rejected_trained] == ["bad!<|end|>\n"]
     assert (found[2].chosen, found[2].rejected, found[2].n_shared_turns) == ("", "", 1)
+
+
+STORY = "The council met on Monday and voted for the new bridge over the river, which many had asked for. " * 6
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form action='/x'><div class=menu><a href=/>Home</a></div><div><h1>Bridge</h1><p>{STORY}</p></div></form>",
+        f"<body><article><h1 title=it's>Bridge</h1><p data-x=don't>{STORY}</p></article></body>",
+        f"<article><h1>Bridge</h1><p>{STORY}</p></article>"
+        f"<section id=comments><article class=comment><p>{'I like it a lot. ' * 9}</p></article><article><p>No!</p></article></section>",
+        f"<article><h1>Bridge</h1><p>{STORY}</p><form><label>Your mail</label><input><button>Send</button></form></article>",
+    ],
+)
+def test_wrapped_and_commented_pages_keep_the_article_alone(page):
+    assert main_text.main_text(page) == f"Bridge {STORY}".strip()
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<b>", "<p><table><div>", "<li><span>"])
+def test_unclosed_tags_take_little_time(tags):
+    start = time.process_time()
+    main_text.main_text(tags * 50_000 + STORY)
+    assert time.process_time() - start < 10
+
+
+def test_archives_are_read_by_a_task_for_each_bundle(spark, tmp_path):
+    pages = spark.range(0, 40, 1, 8).selectExpr("id as page_id", "'u' as url", "if(id < 4, 'same', repeat(cast(id as string), 50)) as html")
+    index = warc.write_archives(pages, str(tmp_path / "archive"))
+    records = warc.read_archives(index)
+    assert records.rdd.getNumPartitions() == index.select("file").distinct().count() > 1
+    assert {(r.page_id, r.record_type, r.refers_to) for r in records.collect()} == {
+        (i, "revisit" if i < 3 else "response", 3 if i < 3 else None) for i in range(40)
+    }
