@@ -1,15 +1,19 @@
 """Reports over landed files' further columns, refresh history, forecasts and rated films, on made-up rows."""
 
 import math
+import os
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import queries
 from marquee.operators.cleaning import clean_films, clean_ratings
 from marquee.plans import forecast, identity, jobs, kpis
 from marquee.plans.latest import latest_film_figures
 from marquee.sources.landed_csv import read_landed_rows
+from tests.conftest import assert_same_rows
 from tests.helpers import EDGE_CSV, LANDING_DDL, RATING_DDL, T0, feed_df, feed_rows, film
 
 DISTRIBUTED = """Title,Genre,Release Year,US Box Office,Opening Day Sales, Distributor ,Country
@@ -93,3 +97,28 @@ def test_ratings_find_films_by_title_variants_and_wrong_years(spark):
         ("Up", 2001): (None, None, 7.0),
         ("Other", 2020): (None, None, 1.0),
     }
+
+
+def test_restored_refresh_holds_no_later_rows(spark, odd):
+    feed = spark.read.parquet(os.path.join(odd, "film_feed.parquet")).where("landed_at < timestamp_ntz'2026-01-01'")
+    want = kpis.genre_roi(kpis.film_revenue(clean_films(feed)))
+    assert_same_rows(queries.restore_refresh(spark, odd).collect(), want.collect())
+
+
+def test_director_ranking_takes_a_files_own_roi_first(spark, odd):
+    directors = defaultdict(list)
+    for r in queries.clean_landed_films_with_extras(spark, odd).collect():
+        if r.director is not None and r.global_box_office > 0:
+            given = [c.value for c in r.other_columns if c.name == "roi"]
+            computed = (r.global_box_office - r.production_budget) / r.production_budget if r.production_budget > 0 else None
+            try:
+                roi = float(given[0]) if given else computed
+            except ValueError:
+                roi = None
+            directors[r.director].append((r.global_box_office, roi, r.imdb_rating))
+    want = []
+    for name, rows in directors.items():
+        money, rois, ratings = ([x for x in column if x is not None] for column in zip(*rows))
+        mean = lambda x: sum(x) / len(x) if x else None
+        want.append((name, len(rows), mean(money), sum(money), mean(rois), mean(ratings), mean(money) * math.log1p(len(rows))))
+    assert_same_rows(queries.director_ranking_with_roi(spark, odd).collect(), want)
