@@ -28,6 +28,16 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(c, F.lit(""))
 
 
+def fingerprint(columns) -> Column:
+    """SHA-256 of text columns taken together: 32 bytes that stand for the row.
+
+    Every value goes in with its length and NULL as a mark of its own, so
+    only rows equal in all columns (NULL equals NULL) share a fingerprint.
+    """
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 @pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC of each string; NULL stays NULL."""

@@ -246,6 +246,15 @@ def _blank(c: str):
     return F.col(c).isNull() | (F.col(c) == "")
 
 
+def film_rejection():
+    """Why the cleaning removes a film row that is no copy; NULL if it keeps it."""
+    return (
+        F.when(_blank("title"), F.lit("missing_title"))
+        .when(_blank("genre"), F.lit("missing_genre"))
+        .when(year_value(blank_to_null("release_year")).isNull(), F.lit("bad_year"))
+    )
+
+
 def quarantine_film_rows(feed: DataFrame) -> DataFrame:
     """Every film row the cleaning removes, as landed, with a reason.
 
@@ -254,12 +263,7 @@ def quarantine_film_rows(feed: DataFrame) -> DataFrame:
     Quarantined rows plus clean rows equal the feed's row count.
     """
     rows = feed.select(*FILM_COLUMNS, "source_file", "landed_at")
-    reason = (
-        F.when(_blank("title"), F.lit("missing_title"))
-        .when(_blank("genre"), F.lit("missing_genre"))
-        .when(year_value(blank_to_null("release_year")).isNull(), F.lit("bad_year"))
-    )
-    return _quarantine(rows, FILM_COLUMNS, reason)
+    return _quarantine(rows, FILM_COLUMNS, film_rejection())
 
 
 def quarantine_rating_rows(feed: DataFrame) -> DataFrame:

@@ -30,6 +30,15 @@ def _descending(df: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot order {name} ({dtype}) descending inside a struct")
 
 
+def ordered_row(df: DataFrame, order, columns) -> Column:
+    """The ``columns`` of a row in a struct that sorts by ``order``, so that its minimum is the first row."""
+    ordering = []
+    for i, (name, direction) in enumerate(order):
+        expr = _descending(df, name) if direction == "desc" else F.col(name)
+        ordering.append(expr.alias(f"__o{i}"))
+    return F.struct(*ordering, *[F.col(c) for c in columns])
+
+
 def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
     """One row per key: the first row under ``order``.
 
@@ -39,10 +48,5 @@ def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    ordering = []
-    for i, (name, direction) in enumerate(order):
-        expr = _descending(df, name) if direction == "desc" else F.col(name)
-        ordering.append(expr.alias(f"__o{i}"))
-    packed = F.struct(*ordering, *[F.col(c) for c in rest])
-    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
+    best = df.groupBy(*keys).agg(F.min(ordered_row(df, order, rest)).alias("__best"))
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in rest])

@@ -1,4 +1,4 @@
-"""Feed history: report-to-report revenue, late reports, repeated lines.
+"""Feed history: figures over time, report-to-report revenue, late reports, repeated lines.
 
 These read the typed feed rows without the dedup, keeping each report's
 ``reported_at`` and ``landed_at``.
@@ -11,10 +11,41 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import title_key
 from marquee.operators.cleaning import typed_film_rows
+from marquee.operators.latest import latest_per_key
 from marquee.operators.sequence import previous_in_sequence
+from marquee.operators.versions import version_periods
+from marquee.plans.latest import LATEST_ORDER
 from marquee.session import checkpoint_root
 
 FILM_KEY = ["title_key", "release_year"]
+FIGURES = [
+    "title",
+    "genre",
+    "director",
+    "production_budget",
+    "us_box_office",
+    "global_box_office",
+    "opening_day_sales",
+    "first_week_us_sales",
+]
+FIGURES_ORDER = LATEST_ORDER + [
+    (c, "desc") for c in ("production_budget", "us_box_office", "opening_day_sales", "first_week_us_sales")
+]
+
+
+def film_figures_history(feed: DataFrame) -> DataFrame:
+    """Every version of each film's current figures and the period it was valid.
+
+    At any time a film's figures are those of its latest report among the
+    reports landed until then, so late reports that do not win and repeats
+    begin no version. Filtered with ``versions.as_of`` it gives the film
+    table as it stood at that time, from which any past KPI can be repeated.
+    """
+    rows = typed_film_rows(feed).select("release_year", "landed_at", "reported_at", *FIGURES)
+    # Reduce per spelling and landing first, so the title key is computed on few rows.
+    spelled = latest_per_key(rows, ["title", "release_year", "landed_at"], FIGURES_ORDER)
+    keyed = spelled.withColumn("title_key", title_key("title"))
+    return version_periods(keyed, FILM_KEY, "landed_at", FIGURES_ORDER, FIGURES)
 
 
 def report_revenue_deltas(feed: DataFrame) -> DataFrame:

@@ -66,6 +66,7 @@ BODIES = [
     "latest_ratings",
     "title_spelling_variants",
     "duplicate_report",
+    "film_figures_history",
     "report_revenue_deltas",
     "out_of_order_reports",
     "feed_column_profile",

@@ -280,6 +280,11 @@ def unmatched_ratings(spark: SparkSession, root: str) -> DataFrame:
 # Feed history and quality -------------------------------------------------------
 
 
+def film_figures_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each film's current figures with the period it was valid."""
+    return history.film_figures_history(read_film_feed(spark, root))
+
+
 def report_revenue_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Global revenue gained between successive reports of each film."""
     return history.report_revenue_deltas(read_film_feed(spark, root))
@@ -458,6 +463,13 @@ def stream_clean_films(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table").select(*cleaning.CLEAN_FILM_COLUMNS)
 
 
+def stream_quarantine_film_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The film rows that cleaning removes, with reasons, as a stream of the feed quarantines them."""
+    work = scratch_path(spark, "stream_quarantine")
+    feeds.run_available(feeds.quarantine_stream(_feed_stream(spark, root), f"{work}/table", f"{work}/checkpoint"))
+    return feeds.read_quarantine(spark, f"{work}/table")
+
+
 def stream_genre_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running rows, revenue and budget per genre kept by a stream of the feed."""
     work = scratch_path(spark, "stream_genre_totals")

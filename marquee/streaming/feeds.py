@@ -7,9 +7,11 @@ progress, and any state, in a checkpoint folder, so a restart resumes
 without losing or repeating rows:
 
 * ``clean_films_stream``: the film cleaning with an unbounded streaming
-  dedup (state holds every distinct film row ever kept; use the RocksDB
-  state store provider at scale), appended to a Parquet sink whose commit
-  log makes the appends exactly-once;
+  dedup (state holds a 32-byte fingerprint of every distinct film row, on
+  disk), appended to a Parquet sink whose commit log makes the appends
+  exactly-once;
+* ``quarantine_stream``: the rows that this cleaning removes, with reasons,
+  appended per micro-batch and written idempotently by batch id;
 * ``genre_totals_stream`` / ``opening_classes_stream``: stateful
   aggregations after the dedup, with the full (small) result table
   rewritten on every micro-batch;
@@ -34,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marquee.functions.labels import opening_class, opening_ratio
+from marquee.functions.text import fingerprint
 from marquee.operators import cleaning
 from marquee.plans.jobs import merge_latest
 from marquee.plans.latest import LATEST_COLUMNS, LATEST_SCHEMA, latest_film_figures
@@ -47,6 +50,7 @@ FILM_FEED_SCHEMA = (
     "us_box_office string, global_box_office string, opening_day_sales string, first_week_us_sales string, "
     "imdb_rating string, rotten_tomatoes_score string"
 )
+ORIGIN = ["source_file", "landed_at"]
 LANDING_FILES_SCHEMA = (
     "file_id bigint, source string, file_name string, landed_at timestamp_ntz, content string"
 )
@@ -75,14 +79,31 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _start_on_disk(spark: SparkSession, writer, trigger: dict | None):
+    """Starts a stream whose state lies on the executors' disks, not in their memory.
+
+    A stream keeps the settings that it was started with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return _start(writer, trigger)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def deduplicated_film_rows(feed: DataFrame) -> DataFrame:
     """Streaming step 1 of the film cleaning: each distinct row once, ever."""
     rows = cleaning.blanks_to_null(feed.select(*FILM_COLUMNS), FILM_COLUMNS)
-    return rows.dropDuplicates(FILM_COLUMNS)
+    return rows.withColumn("fingerprint", fingerprint(FILM_COLUMNS)).dropDuplicates(["fingerprint"]).drop("fingerprint")
 
 
 def cleaned_stream(feed: DataFrame) -> DataFrame:
@@ -95,7 +116,65 @@ def clean_films_stream(feed: DataFrame, table: str, checkpoint: str, trigger: di
     """Append cleaned film rows to the raw film table as they land."""
     writer = cleaned_stream(feed).writeStream.format("parquet").option("path", table)
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
-    return _start(writer, trigger)
+    return _start_on_disk(feed.sparkSession, writer, trigger)
+
+
+def quarantine_stream(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the film rows that cleaning removes, as they land, each with its reason.
+
+    A streaming dedup hands on what it keeps and not what it rejects. So each
+    micro-batch brings its rows and, from the dedup, the fingerprints never
+    seen before. One row of a new fingerprint is judged on its values; all
+    others are duplicates.
+    """
+    rows = cleaning.blanks_to_null(feed.select(*FILM_COLUMNS, *ORIGIN), FILM_COLUMNS)
+    rows = rows.withColumn("fingerprint", fingerprint(FILM_COLUMNS))
+    unseen = rows.select("fingerprint").dropDuplicates(["fingerprint"]).withColumn("unseen", F.lit(True))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("copies")).persist()
+        try:
+            _rejected(counted).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        finally:
+            counted.unpersist()
+
+    both = rows.unionByName(unseen, allowMissingColumns=True)
+    writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start_on_disk(feed.sparkSession, writer, trigger)
+
+
+def _rejected(counted: DataFrame, step: int = 10_000) -> DataFrame:
+    """Rejected rows of a micro-batch, from its distinct rows with their copies.
+
+    Rows repeat by way of two short sequences, so that no array grows with
+    the number of copies.
+    """
+    landed = counted.where("unseen is null")
+    origin = F.struct(*ORIGIN)
+    groups = counted.groupBy("fingerprint").agg(
+        F.min(F.when(F.col("unseen").isNull(), origin)).alias("first"), F.bool_or("unseen").alias("is_unseen")
+    )
+    judged = landed.drop("unseen").join(groups, "fingerprint").withColumn(
+        "is_judged", F.coalesce("is_unseen", F.lit(False)) & origin.eqNullSafe(F.col("first"))
+    )
+    columns = [*FILM_COLUMNS, *ORIGIN, "reason"]
+    extra = judged.withColumn("extra", F.col("copies") - F.col("is_judged").cast("int")).where("extra > 0")
+    duplicates = (
+        extra.withColumn("from", F.explode(F.sequence(F.lit(1).cast("long"), "extra", F.lit(step).cast("long"))))
+        .withColumn("copy", F.explode(F.sequence("from", F.least("extra", F.col("from") + (step - 1)))))
+        .withColumn("reason", F.lit("duplicate"))
+    )
+    failed = judged.where("is_judged").withColumn("reason", cleaning.film_rejection()).where("reason is not null")
+    return duplicates.select(*columns).unionByName(failed.select(*columns))
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The rows quarantined so far."""
+    columns = [*FILM_COLUMNS, *ORIGIN, "reason"]
+    if not path_exists(spark, table):
+        text = ", ".join(f"{c} string" for c in [*FILM_COLUMNS, "source_file"])
+        return spark.createDataFrame([], f"{text}, landed_at timestamp_ntz, reason string")
+    return spark.read.parquet(table).select(*columns)
 
 
 def _rewrite_each_batch(result_path: str):
@@ -113,7 +192,7 @@ def genre_totals_stream(feed: DataFrame, result_path: str, checkpoint: str, trig
         F.sum("production_budget").alias("budget_total"),
     )
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return _start(writer.foreachBatch(_rewrite_each_batch(result_path)), trigger)
+    return _start_on_disk(feed.sparkSession, writer.foreachBatch(_rewrite_each_batch(result_path)), trigger)
 
 
 def opening_classes_stream(feed: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -122,7 +201,7 @@ def opening_classes_stream(feed: DataFrame, result_path: str, checkpoint: str, t
     classed = films.withColumn("tipo_arranque", opening_class(opening_ratio("opening_day_sales", "us_box_office")))
     counts = classed.groupBy("genre", "tipo_arranque").agg(F.count(F.lit(1)).alias("peliculas"))
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return _start(writer.foreachBatch(_rewrite_each_batch(result_path)), trigger)
+    return _start_on_disk(feed.sparkSession, writer.foreachBatch(_rewrite_each_batch(result_path)), trigger)
 
 
 def film_upsert_stream(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -4,13 +4,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.cleaning import clean_films
+from marquee import queries
+from marquee.operators.cleaning import blanks_to_null, clean_films, quarantine_film_rows
 from marquee.plans import kpis
 from marquee.plans.history import landing_window_counts
 from marquee.plans.latest import latest_film_figures
 from marquee.sources.landing import land_files
+from marquee.sources.tables import FILM_COLUMNS
 from marquee.streaming import feeds
 from tests.conftest import assert_same_rows
 from tests.helpers import LANDING_DDL, T0, feed_df, feed_rows, film
@@ -78,6 +81,37 @@ def test_clean_films_stream_with_restart(spark):
     assert_same_rows(last, clean_films(feed).collect())
 
 
+def test_quarantine_stream_with_restart(spark):
+    feed, work = _feed(spark), tempfile.mkdtemp(prefix="run-")
+    first, last = _run_with_restart(
+        spark,
+        feed,
+        lambda stream: feeds.quarantine_stream(stream, f"{work}/table", f"{work}/checkpoint"),
+        lambda: feeds.read_quarantine(spark, f"{work}/table"),
+    )
+    assert 0 < len(first) < len(last)
+    assert len(last) + clean_films(feed).count() == feed.count()
+    # Which of several copies stays is open, and with it their files.
+    want = quarantine_film_rows(feed).select(*FILM_COLUMNS, "reason").collect()
+    assert_same_rows([(*r[:12], r.reason) for r in last], want)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_quarantine_stream_of_the_whole_feed(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = queries.stream_quarantine_film_rows(spark, root).select(*FILM_COLUMNS, "reason").collect()
+    want = blanks_to_null(queries.quarantine_film_rows(spark, root), FILM_COLUMNS).select(*FILM_COLUMNS, "reason")
+    assert_same_rows(got, want.collect())
+
+
+def test_many_copies_of_one_row_are_all_quarantined(spark):
+    row = feed_rows([film("Same")])[0]
+    counted = feed_df(spark, [row]).selectExpr(
+        *FILM_COLUMNS, *feeds.ORIGIN, "X'01' AS fingerprint", "CAST(NULL AS boolean) AS unseen", "23L AS copies"
+    )
+    assert feeds._rejected(counted, step=10).count() == 23
+
+
 def test_aggregating_streams_equal_batch(spark):
     feed, work = _feed(spark), tempfile.mkdtemp(prefix="run-")
     first, last = _run_with_restart(
