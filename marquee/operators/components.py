@@ -4,8 +4,9 @@ Each round re-hangs every node's neighbours onto the smallest node next to
 it, first the larger ones, then the smaller ones. That roughly squares the
 reach of every label, so even a long chain needs few rounds. A round is two
 aggregations and joins over the edges; adaptive execution splits the joins
-where one node has very many neighbours. Edges are checkpointed between
-rounds, and the loop ends when a round changes nothing.
+where one node has very many neighbours. Edges are written to a table between
+rounds, which frees the shuffle files of the round before, and the loop ends
+when a round changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
+from marquee.session import written
 
 
 def _rehang(edges: DataFrame, larger: bool) -> DataFrame:
@@ -35,12 +36,12 @@ def _rehang(edges: DataFrame, larger: bool) -> DataFrame:
 
 def edge_components(edges: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node of the edges (a, b)."""
-    checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    current = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    current = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    current = written(current, "edges")
     before = None
     while True:
-        current = _rehang(_rehang(current, larger=True), larger=False).checkpoint()
+        current = written(_rehang(_rehang(current, larger=True), larger=False), "edges")
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
