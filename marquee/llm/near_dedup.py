@@ -15,14 +15,15 @@ weighty. A few draws of every document find those that
 may have a partner at all. They get many more draws in nested bands: buckets
 of agreement on four, then on eight draws. In each bucket every document is
 first compared with the most central one, which joins most groups at once.
-Documents that share a bucket and are still in different classes are then held
-against each other in runs: a bucket is sorted by the further draws of a band, so
-that the most similar documents stand together, and cut into runs of bounded
-length. Within a run all of them are compared, by their draws and then in full,
-and only the links found leave the task. A bucket that fits into a run is compared
-completely. Longer ones are gone through band by band, each time in another order,
-until two rounds in a row add no link. So a round's work grows with the documents,
-not with the square of a bucket.
+Long buckets are then sorted by the further draws of a band, so that the most
+similar documents stand together, and cut into runs of bounded length, within which
+all documents are compared. This is repeated band by band, each time in another
+order, while it joins classes. At last any two documents that share a bucket and are
+still in different classes are held against each other: a bucket is dealt into
+blocks of bounded size, and every two blocks make a run. So no pair is left out, no
+task holds a whole bucket, and the work that grows with the square of a bucket is
+that between its remaining classes. Documents of a run are compared by their draws
+and then in full, and only the links found leave the task.
 
 Defined results: words are runs of anything but ASCII white space; a text of
 fewer than five words is one shingle; texts with the same words are one class
@@ -32,6 +33,7 @@ class is named by its smallest doc_id. Other columns are ignored.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -59,7 +61,10 @@ MARGIN = 0.12
 """Pairs whose draws agree this much less often than the similarity asked for are not compared in full."""
 
 RUN = 512
-"""Documents of a bucket that are held against each other in one round."""
+"""Documents of a run or block of a long bucket."""
+
+BOTH = 2
+"""Side of a row that is compared with all others of its run."""
 
 CELLS = 1 << 16
 """Cells that count in how many documents shingles occur."""
@@ -253,8 +258,8 @@ def _leaders(keyed: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by ``key`` in pieces that hold whole runs; column run numbers them."""
+def _runs(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``key`` in pieces that hold whole runs of up to ``longest`` rows; column run numbers them."""
     held: pa.Table | None = None
     for last, batch in _with_last(batches):
         rows = pa.Table.from_batches([batch])
@@ -262,8 +267,8 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = rows.column("key").to_numpy()
         first = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))  # of each bucket
         at = np.arange(len(key)) - np.repeat(first, np.diff(np.append(first, len(key))))
-        run = np.cumsum(at % RUN == 0) - 1
-        starts = np.append(np.flatnonzero(at % RUN == 0), len(run))
+        run = np.cumsum(at % longest == 0) - 1
+        starts = np.append(np.flatnonzero(at % longest == 0), len(run))
         end = len(run) if last else int(starts[-2]) if len(run) else 0
         held, start = rows.slice(end), 0
         while start < end:  # a few runs at a time, as each may have many pairs
@@ -285,17 +290,28 @@ def _with_last(items: Iterable) -> Iterator[tuple[bool, object]]:
 
 
 def _agreeing(rows: pa.RecordBatch, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of rows of one run but different classes that agree on ``least`` of their draws, and on how many."""
+    """Pairs of rows of one run but different classes that agree on ``least`` of their draws, and on how many.
+
+    With a column side, only pairs from different sides or from ``BOTH`` count. With
+    a column keys, only pairs whose first shared bucket is that of the run, at ``place``.
+    """
     run, label = (rows.column(c).to_numpy() for c in ("run", "class_id"))
     marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), dtype=np.uint8).reshape(len(run), -1)
+    side = rows.column("side").to_numpy() if "side" in rows.schema.names else np.full(len(run), BOTH)
+    keys = rows.column("keys").flatten().to_numpy().reshape(len(run), -1) if "keys" in rows.schema.names else None
+    place = rows.column("place").to_numpy() if keys is not None else None
     found: list[tuple] = []
     at, step = np.arange(len(run)), 1
     while len(at := at[at + step < len(run)]):
         at = at[run[at] == run[at + step]]
-        x = at[label[at] != label[at + step]]
+        x = at[(label[at] != label[at + step]) & ((side[at] != side[at + step]) | (side[at] == BOTH))]
         for part in (x[i : i + 8192] for i in range(0, len(x), 8192)):
-            share = (marks[part] == marks[part + step]).mean(axis=1)
-            near = share >= least
+            same = (marks[part] == marks[part + step]).view(np.uint8)
+            share = np.add.reduce(same, axis=1, dtype=np.uint8) / marks.shape[1]  # there are fewer than 256 draws
+            near = np.flatnonzero(share >= least)
+            if keys is not None:
+                first = (keys[part[near]] == keys[part[near] + step]).argmax(axis=1)
+                near = near[first == place[part[near]]]
             found.append((part[near], part[near] + step, share[near]))
         step += 1
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
@@ -343,41 +359,89 @@ def _links_within(rows: pa.RecordBatch, least: float, similarity: float, idf: np
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(s, pa.float64())], ["a", "b", "similarity"])
 
 
-def _round(marked: DataFrame, texts: DataFrame, classes: DataFrame, band: int, similarity: float, idf: np.ndarray) -> DataFrame:
-    """Further links (a, b, similarity) within runs of the buckets that hold several classes.
+def _buckets(marked: DataFrame, classes: DataFrame, *columns: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Documents by bucket (column key), with their class; and the size of each bucket that holds several classes."""
+    labelled = marked.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    buckets = labelled.select("doc_id", "class_id", "marks", *columns)
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("class_id").alias("x"), F.max("class_id").alias("y"))
+    return buckets, sizes.where("x < y").select("key", "n")
+
+
+def _sorted_runs(marked: DataFrame, classes: DataFrame, band: int, run: int) -> DataFrame | None:
+    """Members of the long buckets of a band, the most similar ones side by side; None if there are no such buckets."""
+    further = F.col("keys")[FINE_BANDS + (band + 1) % FINE_BANDS].alias("further")
+    buckets, mixed = _buckets(marked, classes, further, F.col("keys")[band].alias("key"))
+    long = written(mixed.where(F.col("n") > run).select("key"), "long")
+    if long.isEmpty():
+        return None
+    return buckets.join(long, "key")
+
+
+def _all_runs(marked: DataFrame, classes: DataFrame, run: int) -> DataFrame:
+    """Members of all buckets in runs (column key) such that any two of one bucket but different classes share a run.
 
-    The first round takes all buckets that fit into a run, each round the longer ones of its band.
+    A long bucket is dealt into blocks of about ``run`` documents, and every two
+    blocks make a run. Classes that fill a block have blocks of their own, which
+    need not be held against each other.
     """
-    shared = marked.sparkSession.sparkContext.broadcast(idf)
+    coarse = F.posexplode(F.slice("keys", 1, FINE_BANDS)).alias("place", "key")  # each fine bucket lies within a coarse one
+    buckets, mixed = _buckets(marked, classes, coarse)
+    mixed = written(mixed, "mixed")
+    short = buckets.join(mixed.where(F.col("n") <= run).select("key"), "key").withColumn("side", F.lit(BOTH))
+    long = mixed.where(F.col("n") > run).select("key")
+    if long.isEmpty():
+        return short
+    long = buckets.join(long, "key")
+    large = F.col("n") >= run
+    part = F.struct(large.alias("large"), F.when(large, F.col("class_id")).otherwise(0).alias("own")).alias("part")
+    parts = written(long.groupBy("key", "class_id").agg(F.count("*").alias("n")).select("key", "class_id", "n", part), "parts")
+    sizes = written(parts.groupBy("key", "part").agg(F.ceil(F.sum("n") / run).alias("blocks")), "sizes")
+    block = F.struct("part", F.pmod(F.xxhash64("doc_id"), "blocks").alias("piece")).alias("block")
+    members = long.join(parts.drop("n").join(sizes, ["key", "part"]), ["key", "class_id"]).select(*buckets.columns, block)
+
+    pieces = sizes.select("key", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("piece"))
+    blocks = pieces.select("key", F.struct("part", "piece").alias("x"))
+    apart = ~F.col("x.part.large") | (F.col("x.part") != F.col("y.part"))
+    pairs = blocks.join(blocks.withColumnRenamed("x", "y"), "key").where("x <= y").where(apart)
+    pairs = written(pairs.withColumn("run", F.monotonically_increasing_id()), "pairs")
+    sides = F.when(F.col("x") == F.col("y"), F.array("x")).otherwise(F.array("x", "y"))
+    ends = pairs.select("key", "run", F.size(sides).alias("sides"), F.posexplode(sides).alias("side", "block"))
+    ends = ends.withColumn("side", F.when(F.col("sides") == 1, BOTH).otherwise(F.col("side"))).drop("sides")
+    held = members.join(ends, ["key", "block"]).drop("key", "block").withColumnRenamed("run", "key")
+    return short.unionByName(held)
+
+
+def _links_in_runs(members: DataFrame, order: list[str], texts: DataFrame, longest: int, similarity: float, idf: np.ndarray) -> DataFrame:
+    """Links (a, b, similarity) that join the classes of each run that have a near-duplicate pair.
+
+    Buckets are sorted by ``order`` and cut into runs of up to ``longest`` documents; without an order each is one run.
+    """
+    shared = members.sparkSession.sparkContext.broadcast(idf)
     least = similarity - MARGIN
 
     def promising(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches):
+        for rows in _runs(batches, longest):
             x, y, _ = _agreeing(rows, least)
-            yield rows.select(["doc_id", "key"]).take(pa.array(np.union1d(x, y)))
+            yield rows.drop_columns(["run"]).take(pa.array(np.union1d(x, y)))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches):
+        for rows in _runs(batches, longest):
             yield _links_within(rows, least, similarity, shared.value)
 
-    def in_runs(members: DataFrame) -> DataFrame:
-        return members.repartitionByRange("key", "further", "doc_id").sortWithinPartitions("key", "further", "doc_id")
+    def in_runs(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartitionByRange("key", *order) if order else rows.repartition("key")
+        return dealt.sortWithinPartitions("key", *order)
 
-    labelled = marked.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    further = F.col("keys")[FINE_BANDS + (band + 1) % FINE_BANDS].alias("further")
-    coarse = F.slice("keys", 1, FINE_BANDS) if band == 0 else F.slice("keys", band + 1, 1)  # each fine bucket lies within a coarse one
-    buckets = labelled.select("doc_id", "class_id", further, "marks", F.posexplode(coarse).alias("place", "key"))
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("class_id").alias("x"), F.max("class_id").alias("y"), F.min("place").alias("place"))
-    now = (F.col("n") <= RUN) | (F.col("place") == 0) if band == 0 else F.col("n") > RUN
-    mixed = written(sizes.where("x < y").where(now).select("key"), "mixed")
-    members = buckets.drop("place").join(mixed, "key")
-    near = written(in_runs(members).mapInArrow(promising, "doc_id long, key long").distinct(), "alike")
-    rows = in_runs(members.join(near, ["doc_id", "key"]).join(texts, "doc_id"))
+    near = written(in_runs(members).mapInArrow(promising, members.schema), "alike")
+    rows = in_runs(near.join(texts, "doc_id"))
     return written(rows.mapInArrow(compare, "a long, b long, similarity double").distinct(), "links")
 
 
-def near_duplicate_links(docs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b, similarity) that connect every near-duplicate among texts with different words."""
+def near_duplicate_links(docs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY, run: int = RUN) -> DataFrame:
+    """Links (a, b, similarity) that connect every near-duplicate among texts with different words.
+
+    Longer buckets than ``run`` documents are compared in parts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -425,16 +489,16 @@ def near_duplicate_links(docs: DataFrame, idf: np.ndarray, similarity: float = S
     def known_classes() -> DataFrame:
         return written(edge_components(found.select("a", "b")).toDF("doc_id", "class_id"), "classes")
 
-    classes, idle = known_classes(), 0
+    classes = known_classes()
     for band in range(FINE_BANDS):
-        more = _round(marked, suspects, classes, band, similarity, idf)
-        idle = idle + 1 if more.isEmpty() else 0
-        if idle == 2:
+        members = _sorted_runs(marked, classes, band, run)
+        more = members and _links_in_runs(members, ["further", "doc_id"], suspects, run, similarity, idf)
+        if not more or more.isEmpty():
             break
-        if not idle:
-            found = found.unionByName(more).checkpoint()
-            classes = known_classes()
-    return found
+        found = found.unionByName(more).checkpoint()
+        classes = known_classes()
+    keyed = suspects.join(marked.select("doc_id", F.slice("keys", 1, FINE_BANDS).alias("keys")), "doc_id")
+    return found.unionByName(_links_in_runs(_all_runs(marked, classes, run), [], keyed, sys.maxsize, similarity, idf))
 
 
 def _row_key() -> F.Column:

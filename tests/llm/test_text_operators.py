@@ -169,6 +169,24 @@ def test_every_link_within_a_bucket_is_found(spark):
     assert {(r.node, r.component) for r in edge_components(links.select("a", "b")).collect()} == expected
 
 
+def test_every_link_within_a_long_bucket_is_found(spark):
+    """A few pairs among many texts that share most of their words, in buckets of several blocks; and a group that fills some."""
+    rng = random.Random(15)
+    shared, rows, expected = [f"s{i}" for i in range(300)], [], set()
+    for pair in range(150):
+        own, start = [f"p{pair}w{i}" for i in range(80)], 30 if pair < 8 else 40
+        rows += [(2 * pair, " ".join(shared + own[:40])), (2 * pair + 1, " ".join(shared + own[start : start + 40]))]
+        expected |= {(2 * pair, 2 * pair), (2 * pair + 1, 2 * pair)} if pair < 8 else set()
+    own = [f"g{i}" for i in range(40)]
+    for i in range(40):
+        rows.append((1000 + i, " ".join(shared + own[:i] + [f"e{i}"] + own[i + 1 :])))
+        expected.add((1000 + i, 1000))
+    rng.shuffle(rows)
+    flat = np.full(near_dedup.CELLS, 3.0, dtype=np.float32)
+    links = near_dedup.near_duplicate_links(documents(spark, rows), flat, run=8)
+    assert {(r.node, r.component) for r in edge_components(links.select("a", "b")).collect()} == expected
+
+
 def test_draws_agree_as_often_as_texts_are_similar():
     a = [f"a{i}" for i in range(400)]
     b = a[:320] + [f"b{i}" for i in range(80)]
