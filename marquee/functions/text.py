@@ -34,7 +34,7 @@ def fingerprint(columns) -> Column:
     Every value goes in with its length and NULL as a mark of its own, so
     only rows equal in all columns (NULL equals NULL) share a fingerprint.
     """
-    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), _col(c)), F.lit("-")) for c in columns]
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.labels import decade_label
 from marquee.functions.numbers import money_amount, rating_value, year_value
-from marquee.functions.text import blank_to_null
+from marquee.functions.text import blank_to_null, fingerprint
 from marquee.sources.tables import FILM_COLUMNS, MONEY_COLUMNS, RATING_COLUMNS, RATINGS_COLUMNS
 
 CLEAN_FILM_COLUMNS = FILM_COLUMNS + ["release_decade"]
@@ -211,35 +211,28 @@ def film_cleaning_audit(feed: DataFrame) -> DataFrame:
 def _quarantine(rows: DataFrame, value_columns, reason_of_kept) -> DataFrame:
     """Rows a dedup-then-filter cleaning removes, each with its reason.
 
-    Rows are first counted per (values as landed, source_file, landed_at),
-    so identical copies collapse map-side. Within each group of rows equal
-    in cleaning (blanks as NULL) one copy is kept: the smallest (values,
-    origin), found with a map-side combined ``min(struct)`` per group and
-    joined back, so no task holds a whole group. Every other copy is a
+    Within each group of rows equal in cleaning (blanks as NULL) one copy is
+    kept: the smallest (values, origin). It is found per fingerprint of the
+    group from the origin and the places of empty strings alone, in which its
+    rows can differ, so the full rows are shuffled once. Every other copy is a
     'duplicate'; the kept copy is quarantined only when ``reason_of_kept``
     gives it a reason.
     """
     origin = ["source_file", "landed_at"]
-    keys = [f"__k_{c}" for c in value_columns]
-    counted = rows.groupBy(*value_columns, *origin).agg(F.count(F.lit(1)).alias("copies"))
-    counted = counted.withColumns({k: blank_to_null(c) for k, c in zip(keys, value_columns)})
-    identity = F.struct(*[F.col(c) for c in value_columns], *[F.col(c) for c in origin])
-    first = counted.groupBy(*keys).agg(F.min(identity).alias("__first"))
-    cond = [counted[k].eqNullSafe(first[k]) for k in keys]
-    flagged = counted.join(first, cond).select(
-        *[counted[c] for c in [*value_columns, *origin, "copies"]],
-        identity.eqNullSafe(first["__first"]).alias("is_kept_origin"),
-    )
-    dup_copies = F.col("copies") - F.when(F.col("is_kept_origin"), 1).otherwise(0)
     cols = [*value_columns, *origin, "reason"]
-    dups = (
-        flagged.where(dup_copies > 0)
-        .select("*", F.explode(F.sequence(F.lit(1), dup_copies)).alias("copy"))
-        .withColumn("reason", F.lit("duplicate"))
-    )
-    kept = flagged.where("is_kept_origin").withColumn("reason", reason_of_kept)
-    kept = kept.where(F.col("reason").isNotNull())
-    return dups.select(*cols).unionByName(kept.select(*cols))
+    empty = F.concat(*[F.when(F.col(c) == "", "1").otherwise("0") for c in value_columns])
+    identity = F.struct(empty.alias("empty"), *origin)
+    marked = rows.withColumn("__group", fingerprint([blank_to_null(c) for c in value_columns]))
+    first = marked.groupBy("__group").agg(F.min(identity).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    flagged = marked.withColumn("reason", reason_of_kept).join(first, "__group").where((F.col("__n") > 1) | F.col("reason").isNotNull())
+    is_first = identity.eqNullSafe(F.col("__first"))
+    others = flagged.where(~is_first).withColumn("reason", F.lit("duplicate"))
+    # Copies with one origin are the same row: one of them is kept.
+    firsts = flagged.where(is_first).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    repeats = firsts.where("copies > 1").select("*", F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy"))
+    repeats = repeats.withColumn("reason", F.lit("duplicate"))
+    kept = firsts.where(F.col("reason").isNotNull())
+    return others.select(*cols).unionByName(repeats.select(*cols)).unionByName(kept.select(*cols))
 
 
 def _blank(c: str):

@@ -109,6 +109,15 @@ def test_ratings_reports_without_ratings_source(spark):
     assert len(rows) == 2 and all(r.ratings_count == 0 and r.rating_mean is None for r in rows)
 
 
+def test_quarantine_finds_the_kept_copies_without_full_rows(spark):
+    from marquee.operators.cleaning import quarantine_film_rows
+    from tests.helpers import feed_df, feed_rows, film
+
+    found = quarantine_film_rows(feed_df(spark, feed_rows([film("Alpha"), film("Alpha"), film("")])))
+    assert sorted(r.reason for r in found.collect()) == ["duplicate", "missing_title"]
+    assert "min(struct(title" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_quarantine_reasons_match_brute_force(spark):
     from collections import Counter
 
