@@ -9,8 +9,11 @@ the best of all earlier days comes from a summary with one row per key and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from marquee.operators.latest import ordered_row
 from marquee.operators.sequence import previous_in_sequence
@@ -29,7 +32,9 @@ def version_periods(df: DataFrame, keys, at: str, order, values) -> DataFrame:
     """
     keys, values = list(keys), list(values)
     df = df.na.drop(subset=[*keys, at])
-    arrivals = df.groupBy(*keys, at).agg(F.min(ordered_row(df, order, values)).alias("best"))
+    held = _held_by_order(df, order)
+    best = ordered_row(df, order, [v for v in values if v not in held])
+    arrivals = df.groupBy(*keys, at).agg(F.min(best).alias("best"))
     arrivals = written(arrivals.withColumn("day", F.to_date(at)), "arrivals")
 
     before_day = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,13 +48,28 @@ def version_periods(df: DataFrame, keys, at: str, order, values) -> DataFrame:
         .withColumn("before", F.least("of_earlier_days", "earlier_today"))
         .withColumn("now", F.least("before", "best"))
     )
-    same = F.struct(*[F.col(f"now.{v}") for v in values]).eqNullSafe(F.struct(*[F.col(f"before.{v}") for v in values]))
+
+    def values_of(row: str) -> list[Column]:
+        return [(held[v](row) if v in held else F.col(f"{row}.{v}")).alias(v) for v in values]
+
+    same = F.struct(*values_of("now")).eqNullSafe(F.struct(*values_of("before")))
     starts = led.where(F.col("before").isNull() | ~same).select(
-        *keys, F.col(at).alias("valid_from"), *[F.col(f"now.{v}").alias(v) for v in values]
+        *keys, F.col(at).alias("valid_from"), *values_of("now")
     )
     return _until_next(written(starts, "versions"), keys, values)
 
 
+def _held_by_order(df: DataFrame, order) -> dict[str, Callable[[str], Column]]:
+    """How to read columns from the ordering fields of ``ordered_row``, so that rows need not hold them twice."""
+    held = {}
+    for i, (name, direction) in enumerate(order):
+        if direction == "asc":
+            held[name] = lambda row, i=i: F.col(f"{row}.__o{i}")
+        elif isinstance(df.schema[name].dataType, DoubleType):
+            held[name] = lambda row, i=i: -F.col(f"{row}.__o{i}")
+    return held
+
+
 def _until_next(starts: DataFrame, keys: list, values: list) -> DataFrame:
     """Adds ``valid_to``: the row before in reversed time is the next version."""
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', valid_from)")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import title_key
 from marquee.operators.cleaning import typed_film_rows
-from marquee.operators.latest import latest_per_key
 from marquee.operators.sequence import previous_in_sequence
 from marquee.operators.versions import version_periods
 from marquee.plans.latest import LATEST_ORDER
@@ -42,9 +41,8 @@ def film_figures_history(feed: DataFrame) -> DataFrame:
     table as it stood at that time, from which any past KPI can be repeated.
     """
     rows = typed_film_rows(feed).select("release_year", "landed_at", "reported_at", *FIGURES)
-    # Reduce per spelling and landing first, so the title key is computed on few rows.
-    spelled = latest_per_key(rows, ["title", "release_year", "landed_at"], FIGURES_ORDER)
-    keyed = spelled.withColumn("title_key", title_key("title"))
+    # Few rows share a spelling and a landing, so reducing them first would only shuffle the feed once more.
+    keyed = rows.withColumn("title_key", title_key("title"))
     return version_periods(keyed, FILM_KEY, "landed_at", FIGURES_ORDER, FIGURES)
 
 

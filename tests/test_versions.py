@@ -3,8 +3,9 @@
 import datetime as dt
 import random
 
+from marquee.operators import versions
 from marquee.operators.versions import as_of
-from marquee.plans.history import FIGURES, film_figures_history
+from marquee.plans.history import FIGURES, FIGURES_ORDER, film_figures_history
 from marquee.plans.latest import latest_film_figures
 from tests.conftest import assert_same_rows
 from tests.helpers import T0, feed_df, feed_rows, film
@@ -51,11 +52,18 @@ def test_table_as_of_a_past_time_is_what_had_landed_by_then(spark):
         title = "Hot" if rng.random() < 0.4 else f"F{rng.randint(0, 9)}"
         rows += _landed(landed, rng.randint(0, 23), rng.randint(1, 4), landed - rng.randint(0, 9), title=title)
     feed = feed_df(spark, rows)
-    versions = film_figures_history(feed).cache()
+    history = film_figures_history(feed).cache()
     for when in (T0, T0 + dt.timedelta(days=12, hours=7), T0 + dt.timedelta(days=99)):
         want = latest_film_figures(feed.where(feed.landed_at <= when)).select("title_key", *FIGURES)
-        assert_same_rows(as_of(versions, when).select("title_key", *FIGURES).collect(), want.collect())
+        assert_same_rows(as_of(history, when).select("title_key", *FIGURES).collect(), want.collect())
 
 
 def test_no_rows_have_no_versions(spark):
     assert film_figures_history(feed_df(spark, [])).count() == 0
+
+
+def test_rows_hold_no_figure_twice(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(versions, "written", lambda df, name: tables.setdefault(name, df))
+    film_figures_history(feed_df(spark, _landed(1, 0, 100, 1)))
+    assert len(tables["arrivals"].schema["best"].dataType) == len(FIGURES_ORDER)
